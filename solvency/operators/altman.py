@@ -131,22 +131,21 @@ def zscore_year_percentile(z: DataFrame) -> DataFrame:
     return ranked.unionByName(unscored)
 
 
-# DuckDB statement of the z_scores table over the stored base tables.
-ZSCORE_SQL = """
-SELECT i.ticker, i.year,
-  CASE WHEN b.total_assets = 0 THEN 0.0 ELSE b.working_capital / b.total_assets END AS X1,
-  CASE WHEN b.total_assets = 0 THEN 0.0 ELSE b.retained_earnings / b.total_assets END AS X2,
-  CASE WHEN b.total_assets = 0 THEN 0.0 ELSE i.ebit / b.total_assets END AS X3,
-  CASE WHEN b.total_liabilities = 0 THEN 0.0 ELSE m.market_cap / b.total_liabilities END AS X4,
-  CASE WHEN b.total_assets = 0 THEN 0.0 ELSE i.revenue / b.total_assets END AS X5
-FROM income_statement i
-JOIN balance_sheet b ON i.ticker = b.ticker AND i.year = b.year
-JOIN market_data m ON i.ticker = m.ticker AND i.year = m.year
-WHERE b.total_assets > 0
-"""
-
-ZSCORE_TABLE_SQL = f"""
-WITH r AS ({ZSCORE_SQL}),
+def zscore_table_sql(income: str = "income_statement", balance: str = "balance_sheet",
+                     market: str = "market_data") -> str:
+    """DuckDB statement of the z_scores table over the named base tables."""
+    return f"""
+WITH r AS (
+  SELECT i.ticker, i.year,
+    CASE WHEN b.total_assets = 0 THEN 0.0 ELSE b.working_capital / b.total_assets END AS X1,
+    CASE WHEN b.total_assets = 0 THEN 0.0 ELSE b.retained_earnings / b.total_assets END AS X2,
+    CASE WHEN b.total_assets = 0 THEN 0.0 ELSE i.ebit / b.total_assets END AS X3,
+    CASE WHEN b.total_liabilities = 0 THEN 0.0 ELSE m.market_cap / b.total_liabilities END AS X4,
+    CASE WHEN b.total_assets = 0 THEN 0.0 ELSE i.revenue / b.total_assets END AS X5
+  FROM {income} i
+  JOIN {balance} b ON i.ticker = b.ticker AND i.year = b.year
+  JOIN {market} m ON i.ticker = m.ticker AND i.year = m.year
+  WHERE b.total_assets > 0),
 s AS (SELECT *, 1.2::DOUBLE * X1 + 1.4::DOUBLE * X2 + 3.3::DOUBLE * X3 + 0.6::DOUBLE * X4
               + 1.0::DOUBLE * X5 AS z_score FROM r)
 SELECT ticker, year, X1, X2, X3, X4, X5, z_score,
@@ -156,6 +155,10 @@ SELECT ticker, year, X1, X2, X3, X4, X5, z_score,
 FROM s
 """
 
+
+# DuckDB statements of the Z-score queries, used as value oracles in tests.
+ZSCORE_TABLE_SQL = zscore_table_sql()
+
 ZSCORE_TREND_SQL = f"""
 WITH z AS ({ZSCORE_TABLE_SQL}),
 w AS (SELECT ticker, year, z_score, zone,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from solvency.config import AS_CODED, DEFAULT_BANDS, DOCUMENTED, CompositeProfile, RiskBands
 from solvency.functions import scores
 from solvency.functions.numeric import safe_ratio
-from solvency.operators.altman import KEY, ZSCORE_TABLE_SQL, latest_per_ticker
+from solvency.operators.altman import KEY, ZSCORE_TABLE_SQL, latest_per_ticker, zscore_table_sql
 from solvency.operators.ranking import rank_within
 
 # (metric, higher_is_better), in report order.
@@ -184,9 +184,11 @@ def distress_matrix(composite: DataFrame, years: list) -> DataFrame:
     )
 
 
-def _metrics_sql() -> str:
+def metrics_sql(income: str = "income_statement", balance: str = "balance_sheet",
+                cash_flow: str = "cash_flow", market: str = "market_data") -> str:
+    """DuckDB statement of the extended metrics over the named base tables."""
     return f"""
-WITH z AS ({ZSCORE_TABLE_SQL})
+WITH z AS ({zscore_table_sql(income, balance, market)})
 SELECT i.ticker, i.year, i.revenue, i.net_income, b.total_assets, b.total_liabilities,
   b.shareholders_equity, c.free_cash_flow, z.z_score, z.zone,
   CASE WHEN i.revenue = 0 THEN 0.0 ELSE i.net_income / i.revenue END AS net_profit_margin,
@@ -197,16 +199,19 @@ SELECT i.ticker, i.year, i.revenue, i.net_income, b.total_assets, b.total_liabil
   CASE WHEN b.total_assets = 0 THEN 0.0 ELSE i.revenue / b.total_assets END AS asset_turnover,
   CASE WHEN b.shareholders_equity = 0 THEN 0.0 ELSE b.total_liabilities / b.shareholders_equity END
     AS debt_to_equity
-FROM income_statement i
-JOIN balance_sheet b ON i.ticker = b.ticker AND i.year = b.year
-JOIN cash_flow c ON i.ticker = c.ticker AND i.year = c.year
+FROM {income} i
+JOIN {balance} b ON i.ticker = b.ticker AND i.year = b.year
+JOIN {cash_flow} c ON i.ticker = c.ticker AND i.year = c.year
 JOIN z ON i.ticker = z.ticker AND i.year = z.year
 WHERE b.total_assets > 0
 """
 
 
-def composite_sql(profile: CompositeProfile) -> str:
-    """DuckDB statement of the composite_scores table under ``profile``."""
+def composite_sql(profile: CompositeProfile, *tables: str) -> str:
+    """DuckDB statement of the composite_scores table under ``profile``.
+
+    ``tables`` optionally names the income, balance, cash-flow and market tables.
+    """
     names = [m for m, _ in METRICS]
     bounds = ", ".join(f"min({m}) AS {m}_lo, max({m}) AS {m}_hi" for m in names)
     normed = ", ".join(
@@ -214,7 +219,7 @@ def composite_sql(profile: CompositeProfile) -> str:
         for m in names
     )
     return f"""
-WITH m AS ({_metrics_sql()}),
+WITH m AS ({metrics_sql(*tables)}),
 bnd AS (SELECT {bounds} FROM m),
 n AS (SELECT m.ticker, m.year, {normed} FROM m, bnd),
 p AS (SELECT ticker, year, n_z_score AS altman_score,
@@ -233,7 +238,7 @@ FROM c
 
 
 # DuckDB statements of the scoring queries, used as value oracles in tests.
-EXTENDED_METRICS_SQL = _metrics_sql()
+EXTENDED_METRICS_SQL = metrics_sql()
 COMPOSITE_SQL = composite_sql(AS_CODED)
 COMPOSITE_DOCUMENTED_SQL = composite_sql(DOCUMENTED)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvency.config import AS_CODED, DOCUMENTED
-from solvency.operators import altman, composite
+from solvency.operators import altman, composite, ingest, portfolio
 from solvency.operators.composite import MATRIX_YEARS
 from solvency.sources.tables import new_run_dir, read_table, write_and_reload
 
@@ -97,3 +97,76 @@ def pillar_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distress_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return composite.distress_matrix(composite_scores(spark, tables_dir), MATRIX_YEARS)
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "statement_lines")
+
+
+def statement_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.statement_facts(_lines(spark, tables_dir))
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines with reasons, written beside the loaded tables."""
+    out = new_run_dir(spark, "ingest_rejects")
+    return write_and_reload(ingest.ingest_rejects(_lines(spark, tables_dir)), out, "ingest_rejects")
+
+
+def restated_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.restated_facts(_lines(spark, tables_dir))
+
+
+def label_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.label_catalog(statement_facts(spark, tables_dir))
+
+
+def unlisted_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.unlisted_tickers(statement_facts(spark, tables_dir), read_table(spark, tables_dir, "companies"))
+
+
+def fiscal_year_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.fiscal_year_changes(statement_facts(spark, tables_dir))
+
+
+def missing_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    matrix = ingest.period_matrix(ingest.accepted_lines(_lines(spark, tables_dir)))
+    return ingest.missing_items_report(matrix)
+
+
+def latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.latest_quotes(read_table(spark, tables_dir, "quotes"))
+
+
+def statement_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.build_panel(_lines(spark, tables_dir), read_table(spark, tables_dir, "quotes"))
+
+
+def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.coverage(read_table(spark, tables_dir, "income_statement"))
+
+
+def company_history(spark: SparkSession, tables_dir: str, ticker: str = "ZQV9") -> DataFrame:
+    return portfolio.company_history(read_table(spark, tables_dir, "income_statement"), ticker)
+
+
+def universe_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.universe_status(read_table(spark, tables_dir, "companies"), z_scores(spark, tables_dir))
+
+
+def portfolio_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.portfolio_year_summary(composite_scores(spark, tables_dir), z_scores(spark, tables_dir))
+
+
+def sector_year_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.sector_year_scores(z_scores(spark, tables_dir), read_table(spark, tables_dir, "companies"))
+
+
+def zscore_sector_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.zscore_sector_quantiles(z_scores(spark, tables_dir), read_table(spark, tables_dir, "companies"))
+
+
+def top_distressed_by_sector(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return portfolio.top_distressed_by_sector(
+        distress_ranking(spark, tables_dir), read_table(spark, tables_dir, "companies"), k
+    )

@@ -41,7 +41,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = out[c].astype("datetime64[us]")
         out[c] = out[c].astype(object).where(out[c].notna(), None)
         out[c] = [x.item() if hasattr(x, "item") else x for x in out[c]]
-        out[c] = [pd.Timestamp(x).date() if type(x).__name__ == "date" else x for x in out[c]]
+        out[c] = [pd.Timestamp(x) if type(x).__name__ in ("date", "datetime") else x for x in out[c]]
     return out
 
 
