@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvency.config import AS_CODED, DOCUMENTED
-from solvency.operators import altman, composite, ingest, portfolio
+from solvency.operators import altman, composite, events, ingest, portfolio, stress
 from solvency.operators.composite import MATRIX_YEARS
 from solvency.sources.tables import new_run_dir, read_table, write_and_reload
 
@@ -170,3 +170,92 @@ def top_distressed_by_sector(spark: SparkSession, tables_dir: str, k: int = 10)
     return portfolio.top_distressed_by_sector(
         distress_ranking(spark, tables_dir), read_table(spark, tables_dir, "companies"), k
     )
+
+
+def _stress_inputs(spark: SparkSession, tables_dir: str):
+    income, balance, market = _base(spark, tables_dir, "income_statement", "balance_sheet", "market_data")
+    base = stress.stress_base(income, balance, market, composite_scores(spark, tables_dir))
+    rows = stress.scenario_rows(read_table(spark, tables_dir, "scenarios"))
+    return base, rows
+
+
+def stress_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, rows = _stress_inputs(spark, tables_dir)
+    return stress.stress_summary(base, rows)
+
+
+def stress_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stress_results table over the stored base tables (not written)."""
+    return stress_summary(spark, tables_dir).select(*stress.STRESS_RESULT_COLUMNS)
+
+
+def stress_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the Monte Carlo stress and write the stress_results table."""
+    out = new_run_dir(spark, "stress_refresh")
+    return write_and_reload(stress_results(spark, tables_dir), out, "stress_results")
+
+
+def stress_draws(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, rows = _stress_inputs(spark, tables_dir)
+    return stress.shock_draws(base, rows)
+
+
+def stress_histogram(spark: SparkSession, tables_dir: str, scenario: str = "Deep Contraction") -> DataFrame:
+    base, rows = _stress_inputs(spark, tables_dir)
+    return stress.stress_histogram(base, stress.scenarios_named(rows, scenario))
+
+
+def stress_range(spark: SparkSession, tables_dir: str, scenario: str = "Deep Contraction") -> DataFrame:
+    base, rows = _stress_inputs(spark, tables_dir)
+    return stress.stress_range(base, stress.scenarios_named(rows, scenario))
+
+
+def stress_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = stress.scenario_rows(read_table(spark, tables_dir, "scenarios"))
+    return stress.stress_comparison(stress_results(spark, tables_dir), [r["scenario"] for r in rows])
+
+
+def scenario_vulnerability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.scenario_vulnerability(stress_results(spark, tables_dir))
+
+
+def mean_stress_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.mean_stress_change(stress_results(spark, tables_dir))
+
+
+def most_vulnerable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.most_vulnerable(stress_results(spark, tables_dir))
+
+
+def stress_zone_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.stress_zone_shift(stress_summary(spark, tables_dir))
+
+
+def worst_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.worst_scenario(stress_results(spark, tables_dir))
+
+
+def sector_stress_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.sector_stress_summary(stress_summary(spark, tables_dir), read_table(spark, tables_dir, "companies"))
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "credit_events")
+
+
+def event_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.event_backtest(composite_scores(spark, tables_dir), z_scores(spark, tables_dir),
+                                 _events(spark, tables_dir))
+
+
+def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.calibration_table(composite_scores(spark, tables_dir), _events(spark, tables_dir))
+
+
+def distress_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.distress_calibration(composite_scores(spark, tables_dir), _events(spark, tables_dir))
+
+
+def event_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.event_warnings(composite_scores(spark, tables_dir), z_scores(spark, tables_dir),
+                                 _events(spark, tables_dir))
