@@ -7,6 +7,7 @@ writes into a fresh folder under the session's shared output root.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,19 +35,20 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the folder set on the context) and fails
-    when neither is set: jobs must not fall back to a machine-local folder.
+    Reads ``spark.checkpoint.dir`` (or the folder set on the context). On a
+    cluster an unset folder is an error: jobs must not fall back to a
+    machine-local folder. A single-machine session, whose local disk is all
+    the storage it has, gets a fresh folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir for the cluster"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("No shared checkpoint folder: set spark.checkpoint.dir for the cluster")
+        root = tempfile.mkdtemp(prefix="solvency-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
