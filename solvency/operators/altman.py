@@ -159,8 +159,10 @@ FROM s
 # DuckDB statements of the Z-score queries, used as value oracles in tests.
 ZSCORE_TABLE_SQL = zscore_table_sql()
 
-ZSCORE_TREND_SQL = f"""
-WITH z AS ({ZSCORE_TABLE_SQL}),
+def zscore_trend_sql(z_sql: str = ZSCORE_TABLE_SQL) -> str:
+    """DuckDB statement of the trend per ticker over the z_scores statement ``z_sql``."""
+    return f"""
+WITH z AS ({z_sql}),
 w AS (SELECT ticker, year, z_score, zone,
         row_number() OVER (PARTITION BY ticker ORDER BY year DESC) AS rn,
         lead(year) OVER (PARTITION BY ticker ORDER BY year DESC) AS previous_year,
@@ -174,6 +176,9 @@ SELECT ticker, year, z_score, zone, previous_year, z_score - previous_z AS chang
 FROM w WHERE rn = 1
 """
 
+
+ZSCORE_TREND_SQL = zscore_trend_sql()
+
 ZSCORE_TIMELINE_SQL = f"""
 WITH z AS ({ZSCORE_TABLE_SQL})
 SELECT ticker, year, z_score, zone, year = max(year) OVER (PARTITION BY ticker) AS is_latest

@@ -117,7 +117,18 @@ SELECT * FROM out
 """
 
 
+def _decline_alerts_sql() -> str:
+    from solvency.operators.altman import zscore_table_sql, zscore_trend_sql
+
+    trend = zscore_trend_sql(zscore_table_sql("r_income_statement", "r_balance_sheet", "r_market_data"))
+    return f"""{_refreshed_sql()},
+t AS ({trend})
+SELECT ticker, year, z_score, zone, previous_year, change FROM t WHERE trend = 'Declining'
+"""
+
+
 # DuckDB statements of the refresh queries, used as value oracles in tests.
 STATEMENT_REFRESH_SQL = _statement_refresh_sql()
 ZONE_REVISIONS_SQL = _zone_revisions_sql()
 SCORING_RUN_SQL = _scoring_run_sql()
+DECLINE_ALERTS_SQL = _decline_alerts_sql()
