@@ -36,10 +36,10 @@ PERIOD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BLANK_PATTERN = r"^\s*$"
 
 
-def reject_reason(ticker: Column, period_end: Column) -> Column:
+def reject_reason(ticker: Column, period_end: Column, parsed_date: Column) -> Column:
     """Why a line cannot be loaded, or null when it can."""
     no_ticker = ticker.isNull() | ticker.rlike(BLANK_PATTERN)
-    real_date = period_end.rlike(PERIOD_PATTERN) & F.try_to_date(period_end, "yyyy-MM-dd").isNotNull()
+    real_date = period_end.rlike(PERIOD_PATTERN) & parsed_date.isNotNull()
     return (
         F.when(no_ticker, F.lit("no_ticker"))
         .when(period_end.isNull() | ~real_date, F.lit("bad_period"))
@@ -47,7 +47,10 @@ def reject_reason(ticker: Column, period_end: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("reason", reject_reason(F.col("ticker"), F.col("period_end")))
+    """Lines with ``reason`` (null when loadable) and the period end parsed once."""
+    return lines.withColumn("_date", F.try_to_date(F.col("period_end"), "yyyy-MM-dd")).withColumn(
+        "reason", reject_reason(F.col("ticker"), F.col("period_end"), F.col("_date"))
+    )
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -55,8 +58,8 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return (
         classify_lines(lines)
         .where(F.col("reason").isNull())
-        .drop("reason")
-        .withColumn("period_end", F.to_date("period_end", "yyyy-MM-dd"))
+        .withColumn("period_end", F.col("_date"))
+        .drop("reason", "_date")
     )
 
 
