@@ -143,7 +143,9 @@ FROM income_statement GROUP BY ticker ORDER BY ticker
     history_sql = """
 SELECT ticker, year, round(revenue / 1e9, 2) AS revenue_billions,
   round(net_income / 1e9, 2) AS net_income_billions
-FROM income_statement WHERE ticker = 'ZQV9' ORDER BY year DESC
+FROM income_statement
+WHERE ticker = (SELECT ticker FROM companies ORDER BY position LIMIT 1)
+ORDER BY year DESC
 """
     universe_sql = f"""
 WITH z AS ({ZSCORE_TABLE_SQL}),

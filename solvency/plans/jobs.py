@@ -146,7 +146,11 @@ def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.coverage(read_table(spark, tables_dir, "income_statement"))
 
 
-def company_history(spark: SparkSession, tables_dir: str, ticker: str = "ZQV9") -> DataFrame:
+def company_history(spark: SparkSession, tables_dir: str, ticker: str | None = None) -> DataFrame:
+    """One company's revenue and net income; by default the first company in list order."""
+    if ticker is None:
+        first = read_table(spark, tables_dir, "companies").orderBy("position").select("ticker").first()
+        ticker = first.ticker if first else ""
     return portfolio.company_history(read_table(spark, tables_dir, "income_statement"), ticker)
 
 
