@@ -122,7 +122,7 @@ def fit_language_model(texts: list, labels: list, segment: int = 400, max_segmen
         p = model.scores(averaged)
         right = p.argmax(axis=1) == known
         if right.any():
-            model.threshold = min(0.5, float(np.quantile(p[right].max(axis=1), rejected)))
+            model.threshold = min(0.4, float(np.quantile(p[right].max(axis=1), rejected)))
     return model
 
 
@@ -135,42 +135,51 @@ def sample_labelled(docs: DataFrame, label_col: str, max_docs: int, id_col: str,
     return drawn.select(text_col, label_col).limit(2 * max_docs).collect()
 
 
+def predict(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, calibrated score and rejection of each text in a column."""
+    data, ends = text_bytes(column)
+    n = len(ends) - 1
+    averaged, letters, row = np.zeros((n, len(model.labels))), np.zeros(n, bool), 0
+    while row < n:
+        last = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
+        _score_rows(data, ends, row, last, averaged, letters, model.logits)
+        row = last
+    for i in np.flatnonzero(~letters):
+        letters[i] = any(map(str.isalpha, data[ends[i]: ends[i + 1]].tobytes().decode("utf-8", "replace")))
+    names, top = np.full(n, UNKNOWN, object), np.zeros(n)
+    if model.labels:
+        p = model.scores(averaged)
+        best = p.argmax(axis=1)
+        names[letters] = np.array(model.labels, object)[best[letters]]
+        top[letters] = p[letters, best[letters]]
+    return names, top, ~letters | (top < model.threshold)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Predicted language, calibrated score and rejection of every document."""
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, ends = text_bytes(batch.column(1))
-            n = len(ends) - 1
-            averaged = np.zeros((n, len(model.labels)))
-            letters = np.zeros(n, bool)
-            row = 0
-            while row < n:
-                last = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, "right")) - 1)
-                _score_rows(data, ends, row, last, averaged, letters, model.logits)
-                row = last
-            for i in np.flatnonzero(~letters):
-                letters[i] = any(map(str.isalpha, data[ends[i]: ends[i + 1]].tobytes().decode("utf-8", "replace")))
-            if model.labels:
-                p = model.scores(averaged)
-                best = p.argmax(axis=1)
-                names = np.array(model.labels, object)[best]
-                top = p[np.arange(n), best]
-            else:
-                letters[:] = False
-                names, top = np.full(n, UNKNOWN, object), np.zeros(n)
-            names[~letters] = UNKNOWN
-            top = np.where(letters, top, 0.0)
+            names, top, rejected = predict(batch.column(1), model)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(top, pa.float64()),
-                 pa.array(~letters | (top < model.threshold))],
-                ["doc_id", "lang_pred", "score", "rejected"],
-            )
+                [batch.column(0), pa.array(names, pa.string()), pa.array(top), pa.array(rejected)],
+                ["doc_id", "lang_pred", "score", "rejected"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+        run, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is not rejected, with all their columns."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~predict(batch.column(at), model)[2]))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _score_rows(data: np.ndarray, ends: np.ndarray, first: int, last: int, averaged: np.ndarray, letters: np.ndarray,

@@ -33,6 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from solvency.llm.frames import read_corpus, staged, text_bytes
 from solvency.llm.rolling import BYTE_VALUES, RangeHashes, merged_runs, pieces, slices_of, with_runs
@@ -263,20 +264,24 @@ def repeated_runs(docs: DataFrame, length: int, keep: str) -> DataFrame:
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first", id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+                          text_col: str = "text", carry: tuple = ()) -> DataFrame:
     """Every document without its repeated strings of ``length`` bytes.
 
     ``kept`` holds the remaining bytes, which can begin or end inside a character;
-    ``starts`` and ``ends`` are the removed spans.
+    ``starts`` and ``ends`` are the removed spans. The columns named in ``carry``
+    come along in the struct ``carried``.
     """
     if length <= ANCHOR or keep not in ("first", "none"):
         raise ValueError(f"length must exceed {ANCHOR}, and keep be 'first' or 'none'")
-    docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    carried = F.struct(*carry) if carry else F.struct(F.lit(0).alias("none"))
+    docs = docs.select(
+        F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), carried.alias("carried"))
+    texts = docs.select("doc_id", "text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list = [[], [], [], []]
-            for text, starts, ends in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            for text, starts, ends in zip(*(batch.column(i).to_pylist() for i in (1, 3, 4)), strict=True):
                 text = text or b""
                 starts, ends = merged_runs(np.array(starts or [], np.int64), np.array(ends or [], np.int64))
                 edges = zip([0, *ends.tolist()], [*starts.tolist(), len(text)], strict=True)
@@ -284,11 +289,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first
                     column.append(value)
             types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(out, types, strict=True))],
-                ["doc_id", "n_bytes", "kept", "starts", "ends"])
-
-    joined = with_runs(docs.select("doc_id", F.col("text").cast("binary")), repeated_runs(docs, length, keep))
-    return joined.mapInArrow(remove, "doc_id bigint, n_bytes bigint, kept binary, starts array<bigint>, ends array<bigint>")
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(out, types, strict=True)), batch.column(2)],
+                ["doc_id", "n_bytes", "kept", "starts", "ends", "carried"])
+
+    joined = with_runs(docs.withColumn("text", F.col("text").cast("binary")), repeated_runs(texts, length, keep))
+    schema = T.StructType.fromDDL(
+        "doc_id bigint, n_bytes bigint, kept binary, starts array<bigint>, ends array<bigint>").add(docs.schema["carried"])
+    found = joined.select("doc_id", "text", "carried", "starts", "ends").mapInArrow(remove, schema)
+    return found if carry else found.drop("carried")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
