@@ -132,7 +132,7 @@ def order_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
             return order, rank
         step = min(depth, length - depth)
         following = np.zeros(n, np.uint64)
-        following[: n - step] = rank[step:]
+        following[: max(0, n - step)] = rank[step:] + np.uint64(1)  # the end of the text comes first
         key, depth = rank << np.uint64(RANK_BITS) | following, depth + step
 
 
