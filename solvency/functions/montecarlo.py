@@ -94,16 +94,19 @@ def histogram_batches(batches, n: int, seed: int, bins: int, coefficients=DEFAUL
     """Per pair: a ``bins``-bin density histogram of stressed Z over its own range.
 
     Bins are closed below and open above except the last, which also holds
-    the maximum; equal ends widen by 0.5 each way. A pair whose scores are
-    undefined (no market cap) has no histogram.
+    the maximum; ends too close to be told apart in ``bins`` steps widen by 0.5
+    each way. A pair with an undefined or infinite score has no histogram.
     """
     numbers = np.arange(1, bins + 1, dtype=np.int32)
     for pdf in batches:
         for row in pdf.itertuples(index=False):
             z = simulate_pair(row, n, seed, coefficients)["stressed_z"]
-            if np.isnan(z).any():
+            if not np.isfinite(z).all():
                 continue
-            counts, edges = np.histogram(z, bins=bins)
+            ends = float(z.min()), float(z.max())
+            if not (np.diff(np.linspace(*ends, bins + 1)) > 0).all():
+                ends = ends[0] - 0.5, ends[1] + 0.5
+            counts, edges = np.histogram(z, bins=bins, range=ends)
             width = edges[1:] - edges[:-1]
             yield pd.DataFrame({
                 "ticker": row.ticker, "bin": numbers, "bin_low": edges[:-1], "bin_high": edges[1:],

@@ -133,21 +133,23 @@ def fetch_bounds(metrics: DataFrame) -> dict:
     return {m: (row[f"{m}__min"], row[f"{m}__max"]) for m, _ in METRICS}
 
 
+def latest_scores(composite: DataFrame) -> DataFrame:
+    return latest_per_ticker(composite.select("ticker", "year", "composite_score", "distress_probability"))
+
+
 def distress_ranking(composite: DataFrame, z: DataFrame, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
     """Each ticker's latest composite row ranked by distress probability.
 
     The global rank is computed with ``rank_within`` over range partitions, so
     no single task sorts the whole universe.
     """
-    latest = latest_per_ticker(
-        composite.select("ticker", "year", "composite_score", "distress_probability")
-    ).join(z.select("ticker", "year", "zone"), KEY, "left")
+    latest = latest_scores(composite).join(z.select("ticker", "year", "zone"), KEY, "left")
     ranked = rank_within(
         latest, [], [F.col("distress_probability").desc_nulls_last(), F.col("ticker").asc()],
         rank_col="rank", ties="row_number",
     )
     return ranked.select(
-        "rank", "ticker", "year", "zone", "composite_score", "distress_probability",
+        F.col("rank").cast("int").alias("rank"), "ticker", "year", "zone", "composite_score", "distress_probability",
         scores.risk_band(F.col("distress_probability"), bands).alias("risk_band"),
     ).orderBy("rank")
 

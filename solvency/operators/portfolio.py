@@ -112,7 +112,7 @@ def zscore_sector_quantiles(z: DataFrame, companies: DataFrame, accuracy: int =
     )
 
 
-def top_distressed_by_sector(ranking: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
+def top_distressed_by_sector(latest: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
     """The k latest-year rows with the highest distress probability per sector.
 
     A rank filter over a window, which Spark plans as a group limit applied
@@ -120,7 +120,7 @@ def top_distressed_by_sector(ranking: DataFrame, companies: DataFrame, k: int =
     each task.
     """
     rows = with_sector(
-        ranking.where(F.col("distress_probability").isNotNull())
+        latest.where(F.col("distress_probability").isNotNull())
         .select("ticker", "year", "distress_probability"),
         companies,
     )

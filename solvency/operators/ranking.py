@@ -66,6 +66,6 @@ def rank_within(
     on = [ranked[c].eqNullSafe(offsets[f"_o_{c}"]) for c in part_key]
     return (
         ranked.join(offsets, on)
-        .withColumn(rank_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int"))
+        .withColumn(rank_col, F.col(_OFFSET) + F.col(_LOCAL))
         .drop(_PID, _LOCAL, _OFFSET, *[f"_o_{c}" for c in part_key])
     )

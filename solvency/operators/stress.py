@@ -10,8 +10,8 @@ the network and exact percentiles need no sort of the draw table. Everything
 around the kernel (the base table, the pairing, the ranks and summaries) is
 plain Spark.
 
-The scenarios table is a parameter table. It is read on the driver behind a
-size check and applied as literals, so pairing needs no join.
+Every company meets every scenario, so the two tables are joined without a
+condition; that output is the purpose of the job.
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ from solvency.operators.ranking import rank_within
 # pandas, not this package, on their path.
 cloudpickle.register_pickle_by_value(montecarlo)
 
-# More scenarios than this is a misuse of the parameter table, not data.
-MAX_SCENARIOS = 10_000
-
 SCENARIO_FIELDS = ("revenue_mean", "revenue_std", "cost_mean", "cost_std", "asset_mean", "asset_std")
 
 BASE_COLUMNS = (
@@ -42,12 +39,9 @@ BASE_COLUMNS = (
 )
 
 
-def scenario_rows(scenarios: DataFrame) -> list:
-    """The scenarios as plain rows, in table order; fails beyond ``MAX_SCENARIOS``."""
-    rows = scenarios.select("scenario", *SCENARIO_FIELDS).limit(MAX_SCENARIOS + 1).collect()
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios")
-    return rows
+def scenario_rows(scenarios: DataFrame) -> DataFrame:
+    """The columns of the scenarios that shocks are drawn from."""
+    return scenarios.select("scenario", *[F.col(f).cast("double").alias(f) for f in SCENARIO_FIELDS])
 
 
 def scenario_column_name(name: str) -> str:
@@ -68,16 +62,7 @@ def stress_base(income: DataFrame, balance: DataFrame, market: DataFrame, compos
     )
 
 
-def _with_scenarios(base: DataFrame, rows: list) -> DataFrame:
-    literals = [
-        F.struct(F.lit(r["scenario"]).alias("scenario"),
-                 *[F.lit(float(r[f])).alias(f) for f in SCENARIO_FIELDS])
-        for r in rows
-    ]
-    return base.select("*", F.explode(F.array(*literals)).alias("s")).select("*", "s.*").drop("s")
-
-
-def stress_pairs(base: DataFrame, rows: list, partitions: int | None = None) -> DataFrame:
+def stress_pairs(base: DataFrame, rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every base company with every scenario, hash partitioned on the pair.
 
     The explicit partition count keeps adaptive execution from merging this
@@ -86,7 +71,7 @@ def stress_pairs(base: DataFrame, rows: list, partitions: int | None = None) ->
     if partitions is None:
         partitions = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _with_scenarios(base, rows)
+        base.crossJoin(rows)
         # X4 does not move under stress; compute it once per pair.
         .withColumn("x4", safe_ratio(F.col("market_cap"), F.col("total_liabilities")))
         .repartition(partitions, "ticker", "scenario")
@@ -104,7 +89,7 @@ DRAW_SCHEMA = (
 )
 
 
-def shock_draws(base: DataFrame, rows: list, config: StressConfig = DEFAULT_STRESS,
+def shock_draws(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT_STRESS,
                 partitions: int | None = None, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
     """Every draw: three shocks per (ticker, scenario, draw_id) and the stressed figures."""
     n, seed, coefficients = config.draws, config.seed, _coefficients(model)
@@ -113,7 +98,7 @@ def shock_draws(base: DataFrame, rows: list, config: StressConfig = DEFAULT_STRE
     )
 
 
-def pair_statistics(base: DataFrame, rows: list, levels: tuple, keep: tuple = (),
+def pair_statistics(base: DataFrame, rows: DataFrame, levels: tuple, keep: tuple = (),
                     config: StressConfig = DEFAULT_STRESS, partitions: int | None = None,
                     model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
     """Per (ticker, scenario): percentiles ``q0..`` at ``levels``, and ``z_min``, ``z_max``.
@@ -133,7 +118,7 @@ def pair_statistics(base: DataFrame, rows: list, levels: tuple, keep: tuple = ()
     )
 
 
-def stress_summary(base: DataFrame, rows: list, config: StressConfig = DEFAULT_STRESS,
+def stress_summary(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT_STRESS,
                    partitions: int | None = None, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
     """stress_results rows plus the baseline zone, one per (ticker, scenario)."""
     keep = ("year", "baseline_z", "baseline_prob", "baseline_zone")
@@ -157,10 +142,10 @@ STRESS_RESULT_COLUMNS = (
 HISTOGRAM_SCHEMA = "ticker string, bin int, bin_low double, bin_high double, count bigint, density double"
 
 
-def stress_histogram(base: DataFrame, rows: list, config: StressConfig = DEFAULT_STRESS,
+def stress_histogram(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT_STRESS,
                      partitions: int | None = None, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
     """Density histogram of stressed Z per ticker under one scenario."""
-    if len(rows) != 1:
+    if rows.count() != 1:
         raise ValueError("a histogram is drawn for one scenario")
     n, seed, bins, coefficients = config.draws, config.seed, config.histogram_bins, _coefficients(model)
     return stress_pairs(base, rows, partitions).mapInPandas(
@@ -168,11 +153,11 @@ def stress_histogram(base: DataFrame, rows: list, config: StressConfig = DEFAULT
     )
 
 
-def stress_range(base: DataFrame, rows: list, config: StressConfig = DEFAULT_STRESS,
+def stress_range(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT_STRESS,
                  partitions: int | None = None, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
     """Padded min-max range of stressed Z per ticker under one scenario, zone overlaps,
     baseline and median."""
-    if len(rows) != 1:
+    if rows.count() != 1:
         raise ValueError("a range is drawn for one scenario")
     stats = pair_statistics(base, rows, (0.5,), ("baseline_z",), config, partitions, model)
     pad = config.range_padding
@@ -206,7 +191,7 @@ def scenario_vulnerability(results: DataFrame) -> DataFrame:
         ["scenario"], [F.col("z_change").asc_nulls_last(), F.col("ticker").asc()],
         rank_col="rank", ties="row_number",
     )
-    return ranked.select("scenario", "rank", "ticker", "baseline_z", "median_z", "z_change", "zone")
+    return ranked.select("scenario", F.col("rank").cast("int").alias("rank"), "ticker", "baseline_z", "median_z", "z_change", "zone")
 
 
 def mean_stress_change(results: DataFrame) -> DataFrame:
@@ -252,9 +237,21 @@ def sector_stress_summary(summary: DataFrame, companies: DataFrame) -> DataFrame
     )
 
 
-def scenarios_named(rows: list, name: str) -> list:
-    chosen = [r for r in rows if r["scenario"] == name]
-    if not chosen:
+def stress_tail_by_sector(results: DataFrame, companies: DataFrame, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
+    """Per sector and scenario, how many companies end in Distress in the worst hundredth of draws."""
+    rows = results.join(companies.select("ticker", "sector"), "ticker", "left")
+    counts = rows.groupBy("sector", "scenario").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count(F.when(F.col("p1_z").isNull(), 1)).alias("unscored"),
+        F.count(F.when(scores.zone(F.col("p1_z"), model) == "Distress", F.col("p1_z"))).alias("tail_distress"),
+    )
+    scored = F.col("companies") - F.col("unscored")
+    return counts.withColumn("tail_share", F.when(scored > 0, F.col("tail_distress") / scored))
+
+
+def scenarios_named(rows: DataFrame, name: str) -> DataFrame:
+    chosen = rows.where(F.col("scenario") == name)
+    if chosen.isEmpty():
         raise ValueError(f"no scenario named {name!r}")
     return chosen
 

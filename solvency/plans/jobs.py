@@ -172,7 +172,7 @@ def zscore_sector_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_distressed_by_sector(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return portfolio.top_distressed_by_sector(
-        distress_ranking(spark, tables_dir), read_table(spark, tables_dir, "companies"), k
+        composite.latest_scores(composite_scores(spark, tables_dir)), read_table(spark, tables_dir, "companies"), k
     )
 
 
@@ -216,11 +216,12 @@ def stress_range(spark: SparkSession, tables_dir: str, scenario: str = "Deep Con
 
 def stress_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = stress.scenario_rows(read_table(spark, tables_dir, "scenarios"))
-    return stress.stress_comparison(stress_results(spark, tables_dir), [r["scenario"] for r in rows])
+    return stress.stress_comparison(stress_results(spark, tables_dir), [r["scenario"] for r in rows.collect()])
 
 
 def scenario_vulnerability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stress.scenario_vulnerability(stress_results(spark, tables_dir))
+    # Ranking reads its input twice, so the simulation is written first.
+    return stress.scenario_vulnerability(stress_refresh(spark, tables_dir))
 
 
 def mean_stress_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,6 +244,10 @@ def sector_stress_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stress.sector_stress_summary(stress_summary(spark, tables_dir), read_table(spark, tables_dir, "companies"))
 
 
+def stress_tail_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.stress_tail_by_sector(stress_results(spark, tables_dir), read_table(spark, tables_dir, "companies"))
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "credit_events")
 

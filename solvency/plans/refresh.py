@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvency.operators import ingest, upsert
-from solvency.sources.tables import new_run_dir, read_table, write_and_reload, write_table
+from solvency.sources.tables import new_run_dir, read_or_empty, read_table, write_and_reload, write_table
 
 BASE_TABLES = upsert.BASE_TABLES
 
@@ -29,7 +29,8 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, quotes: DataFrame, sto
 
 
 def stored_tables(spark: SparkSession, tables_dir: str) -> dict:
-    return {name: read_table(spark, tables_dir, name) for name in BASE_TABLES}
+    """The stored base tables; those a first load has yet to create are empty."""
+    return {name: read_or_empty(spark, tables_dir, name) for name in BASE_TABLES}
 
 
 def run_statement_refresh(spark: SparkSession, lines_dir: str, stored_dir: str, out_dir: str) -> dict:

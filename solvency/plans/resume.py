@@ -1,119 +1,94 @@
-"""The base-table refresh applied one fetch run at a time, resumable after a stop.
-
-Landed lines are first staged by fetch run (one folder per ``batch_id``). Each
-run is then applied as a unit: its lines reduce to a partial period matrix
-(the current delivery of each core fact in that run), written to a fresh
-attempt folder and committed with a marker. A stop at any
-moment leaves committed runs and ignorable attempts; a restart applies only
-the runs without a marker. Because partial matrices merge by max over
-``(fetched_at, line_id)``, the order in which runs are applied does not
-change the result, so independent runs are applied concurrently.
-
-The four base tables are written once every run is committed, from the
-committed partial matrices only, and committed themselves; starting again
-after that returns the committed tables unchanged. The result equals one
-uninterrupted ``statement_refresh`` over all lines.
+"""The base-table refresh in loads that can stop at any point and go on later.
+
+Each call applies all fetch runs that no earlier call in the same work folder
+applied, in one Spark job: their lines reduce to a partial period matrix (the
+current delivery of each core fact in those runs), which is written with the
+list of runs it covers and committed by one marker. A stop before the marker
+leaves an attempt nobody reads, and the next call applies the same runs again.
+Runs that land later are applied by the next call. A fetch run has to be landed
+whole before a call sees it.
+
+Partial matrices merge by max over ``(fetched_at, line_id)``, so the order of the
+runs does not change the result. The base tables are written from all committed
+matrices, once per set of loads; the result equals one uninterrupted
+``statement_refresh`` over all lines.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from solvency.operators import ingest, upsert
-from solvency.schemas import STATEMENT_LINES
+from solvency.plans.refresh import stored_tables
 from solvency.sources.commits import CommitLog
-from solvency.sources.tables import new_run_dir, read_table, table_path, write_table
+from solvency.sources.tables import new_run_dir, read_table, table_path, write_and_reload, write_table
 
 BASE_TABLES = upsert.BASE_TABLES
 
 
-def _stage_lines(spark: SparkSession, lines: DataFrame, work_dir: str) -> str:
-    """Landed lines laid out one folder per fetch run, written once and committed."""
-    log = CommitLog(spark, f"{work_dir}/landing")
-    done = log.committed().get("lines")
-    if done:
-        return done
-    attempt = log.new_attempt("lines")
-    lines.repartition("batch_id").write.partitionBy("batch_id").parquet(attempt)
-    log.commit("lines", attempt)
-    return attempt
-
+def _loads(spark: SparkSession, work_dir: str) -> tuple[CommitLog, list]:
+    """The log of loads and the folders of those committed, oldest first."""
+    log = CommitLog(spark, f"{work_dir}/loads")
+    return log, [folder for _, folder in sorted(log.committed().items())]
 
-def _run_unit(batch_id: int) -> str:
-    return f"run-{batch_id:012d}"
 
+def _read_loads(spark: SparkSession, loads: list, name: str) -> DataFrame:
+    return spark.read.parquet(*[table_path(folder, name) for folder in loads])
 
-def _apply_run(spark: SparkSession, log: CommitLog, staged: str, batch_id: int) -> None:
-    unit = _run_unit(batch_id)
-    schema = STATEMENT_LINES
-    run_schema = type(schema)([f for f in schema.fields if f.name != "batch_id"])
-    run_lines = (
-        spark.read.schema(run_schema).parquet(f"{staged}/batch_id={batch_id}")
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .select(*schema.fieldNames())
-    )
-    attempt = log.new_attempt(unit)
-    write_table(ingest.period_matrix(ingest.accepted_lines(run_lines)), attempt, "period_matrix")
-    log.commit(unit, attempt)
 
+def apply_runs(spark: SparkSession, lines: DataFrame, work_dir: str, max_runs: int | None = None) -> bool:
+    """Apply the fetch runs not applied yet; True when none is left.
 
-def apply_runs(spark: SparkSession, lines: DataFrame, work_dir: str, max_runs: int | None = None,
-               threads: int = 8) -> bool:
-    """Apply uncommitted fetch runs in ``batch_id`` order; True when none is left.
-
-    ``max_runs`` stops after that many newly applied runs, as an operator
-    stopping the job would.
+    ``max_runs`` applies only that many, least ``batch_id`` first.
     """
-    staged = _stage_lines(spark, lines, work_dir)
-    log = CommitLog(spark, f"{work_dir}/runs")
-    runs = sorted(r[0] for r in spark.read.parquet(staged).select("batch_id").distinct().collect())
-    done = log.committed()
-    todo = [b for b in runs if _run_unit(b) not in done]
+    log, loads = _loads(spark, work_dir)
+    pending = lines.join(_read_loads(spark, loads, "runs"), "batch_id", "left_anti") if loads else lines
+    runs = pending.select("batch_id").distinct()
     if max_runs is not None:
-        todo = todo[:max_runs]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(lambda b: _apply_run(spark, log, staged, b), todo))
-    return len(log.committed()) == len(runs)
+        runs = runs.orderBy("batch_id").limit(max_runs)
+    unit = f"load-{len(loads):09d}"
+    attempt = log.new_attempt(unit)
+    runs = write_and_reload(runs, attempt, "runs")
+    if runs.isEmpty():
+        return True
+    chosen = pending.join(runs, "batch_id", "left_semi").select(*lines.columns)
+    write_table(ingest.period_matrix(ingest.accepted_lines(chosen)), attempt, "period_matrix")
+    write_table(ingest.ingest_rejects(chosen), attempt, "ingest_rejects")
+    log.commit(unit, attempt)
+    return max_runs is None or pending.join(runs, "batch_id", "left_anti").isEmpty()
 
 
 def finish(spark: SparkSession, quotes: DataFrame, stored: dict, work_dir: str) -> dict:
-    """Write the refreshed tables from every committed run; idempotent once committed."""
-    final_log = CommitLog(spark, f"{work_dir}/tables")
-    final = final_log.committed().get("final")
+    """Write the refreshed tables from every committed load, once per set of loads."""
+    _, loads = _loads(spark, work_dir)
+    log = CommitLog(spark, f"{work_dir}/tables")
+    unit = f"after-{len(loads):09d}"
+    final = log.committed().get(unit)
     if final is None:
-        committed = CommitLog(spark, f"{work_dir}/runs").committed()
-        attempts = sorted(committed.values())
-        partial = spark.read.parquet(*[table_path(a, "period_matrix") for a in attempts])
-        staged = CommitLog(spark, f"{work_dir}/landing").committed()["lines"]
-        runs = [int(unit.split("-", 1)[1]) for unit in committed]
-        # Rejects are a function of the committed runs' lines alone.
-        rejects = ingest.ingest_rejects(
-            spark.read.parquet(staged).where(F.col("batch_id").isin(runs)).select(*STATEMENT_LINES.fieldNames())
-        )
-        panel = ingest.statement_panel(ingest.merge_period_matrices(partial), ingest.latest_quotes(quotes))
-        final = final_log.new_attempt("final")
-        write_table(rejects.dropDuplicates(["line_id"]), final, "ingest_rejects")
-        refreshed = upsert.refresh_base_tables(stored, panel)
+        final = log.new_attempt(unit)
+        panel = None
+        if loads:
+            partial = _read_loads(spark, loads, "period_matrix")
+            panel = ingest.statement_panel(ingest.merge_period_matrices(partial), ingest.latest_quotes(quotes))
+            panel = write_and_reload(panel, final, "statement_panel")
+            write_table(_read_loads(spark, loads, "ingest_rejects").dropDuplicates(["line_id"]), final, "ingest_rejects")
+        refreshed = upsert.refresh_base_tables(stored, panel) if panel is not None else stored
         for name in BASE_TABLES:
             write_table(refreshed[name], final, name)
-        final_log.commit("final", final)
+        log.commit(unit, final)
     return {name: read_table(spark, final, name) for name in BASE_TABLES}
 
 
 def run_resumable_refresh(spark: SparkSession, tables_dir: str, work_dir: str,
                           max_runs: int | None = None) -> dict | None:
-    """Apply pending runs and, when all are committed, the refreshed tables; else None."""
+    """Apply pending runs and, when none is left, return the refreshed tables; else None."""
     lines = read_table(spark, tables_dir, "statement_lines")
     if not apply_runs(spark, lines, work_dir, max_runs):
         return None
-    stored = {name: read_table(spark, tables_dir, name) for name in BASE_TABLES}
-    return finish(spark, read_table(spark, tables_dir, "quotes"), stored, work_dir)
+    return finish(spark, read_table(spark, tables_dir, "quotes"), stored_tables(spark, tables_dir), work_dir)
 
 
-def statement_refresh_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The refresh applied run by run from a fresh work folder; the combined refreshed panel."""
-    work = new_run_dir(spark, "statement_refresh_resume")
+def statement_refresh_resume(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The combined refreshed panel; goes on where an earlier call in ``work_dir`` stopped."""
+    work = work_dir or new_run_dir(spark, "statement_refresh_resume")
     return upsert.combine_base_tables(run_resumable_refresh(spark, tables_dir, work))

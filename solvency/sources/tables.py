@@ -28,6 +28,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_or_empty(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table, or an empty one if it was never written.
+
+    A table that exists but cannot be read is still an error.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return read_table(spark, tables_dir, name)
+    return spark.createDataFrame([], TABLES[name])
+
+
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list:
     return [read_table(spark, tables_dir, n) for n in names]
 

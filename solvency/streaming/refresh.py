@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from solvency.config import CORE_LABELS
 from solvency.operators import altman, ingest, upsert
+from solvency.plans.refresh import stored_tables
 from solvency.schemas import QUOTES, STATEMENT_LINES
 from solvency.sources.commits import CommitLog
 from solvency.sources.tables import new_run_dir, read_table, table_path, write_table
@@ -32,7 +33,9 @@ _CURRENT = "struct<fetched_at:timestamp_ntz,line_id:bigint,value:string>"
 
 
 def _line_arrivals(lines: DataFrame) -> DataFrame:
-    accepted = ingest.accepted_lines(lines)
+    # Detail lines that no job scores would only fill the state store.
+    accepted = ingest.accepted_lines(lines).where(
+        (F.col("statement") == "income") | F.col("line_item").isin([lab.line_item for lab in CORE_LABELS]))
     cols = [F.lit("line").alias("kind"), "ticker", "period_end",
             (F.col("statement") == "income").alias("has_income")]
     for lab in CORE_LABELS:
@@ -142,7 +145,7 @@ def merged_arrivals_schema(spark: SparkSession):
     return merged_arrivals(lines, quotes).schema
 
 
-def read_stream(spark: SparkSession, schema, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, schema, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """A file stream over ``path``: a landing folder, or one file inside its folder."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -154,7 +157,7 @@ def read_stream(spark: SparkSession, schema, path: str, files_per_trigger: int =
 
 
 def run_streaming_refresh(spark: SparkSession, lines_path: str, quotes_path: str, stored: dict,
-                          work_dir: str, files_per_trigger: int = 1, with_alerts: bool = False) -> StreamingRefresh:
+                          work_dir: str, files_per_trigger: int = 1000, with_alerts: bool = False) -> StreamingRefresh:
     """Run both streams until every landed file is read; restartable from ``work_dir``."""
     state = StreamingRefresh(spark, work_dir, stored, with_alerts)
     lines = read_stream(spark, STATEMENT_LINES, lines_path, files_per_trigger)
@@ -180,35 +183,40 @@ def run_streaming_refresh(spark: SparkSession, lines_path: str, quotes_path: str
     return state
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> dict:
-    return {name: read_table(spark, tables_dir, name) for name in BASE_TABLES}
+def statement_stream_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the landed lines and quotes into the stored tables; the combined final panel.
 
-
-def statement_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed lines and quotes into the stored tables; the combined final panel."""
-    work = new_run_dir(spark, "statement_stream_upsert")
+    A call with the ``work_dir`` of an earlier one reads only what landed since.
+    """
+    work = work_dir or new_run_dir(spark, "statement_stream_upsert")
     state = run_streaming_refresh(
         spark, table_path(tables_dir, "statement_lines"), table_path(tables_dir, "quotes"),
-        _stored(spark, tables_dir), work,
+        stored_tables(spark, tables_dir), work,
     )
     return upsert.combine_base_tables(state.tables())
 
 
-def decline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Companies whose Z-score trend is Declining after every arrival has been applied."""
-    work = new_run_dir(spark, "decline_alerts")
+def decline_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Companies whose Z-score trend is Declining after every arrival has been applied.
+
+    A call with the ``work_dir`` of an earlier one reads only what landed since.
+    """
+    work = work_dir or new_run_dir(spark, "decline_alerts")
     state = run_streaming_refresh(
         spark, table_path(tables_dir, "statement_lines"), table_path(tables_dir, "quotes"),
-        _stored(spark, tables_dir), work, with_alerts=True,
+        stored_tables(spark, tables_dir), work, with_alerts=True,
     )
     return state.read("trends").where(F.col("trend") == "Declining").select(
         "ticker", "year", "z_score", "zone", "previous_year", "change"
     )
 
 
-def quote_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest market cap per ticker from the quote stream, kept in the state store."""
-    work = new_run_dir(spark, "quote_stream_latest")
+def quote_stream_latest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Latest market cap per ticker from the quote stream, kept in the state store.
+
+    A call with the ``work_dir`` of an earlier one reads only what landed since.
+    """
+    work = work_dir or new_run_dir(spark, "quote_stream_latest")
     log = CommitLog(spark, f"{work}/epochs")
 
     def apply(updates: DataFrame, epoch_id: int) -> None:

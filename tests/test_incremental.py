@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from oracle import assert_frames_match, duck
 from solvency.operators import upsert
-from solvency.plans import refresh, resume
+from solvency.plans import jobs, pipeline, refresh, resume
 from solvency.sources.commits import CommitLog
 from solvency.sources.tables import read_table, table_path
 from solvency.streaming import refresh as streams
@@ -29,21 +29,34 @@ def expected(tables):
     return duck(tables, refresh.STATEMENT_REFRESH_SQL)
 
 
+def runs_applied(spark, work) -> list:
+    folders = CommitLog(spark, f"{work}/loads").committed().values()
+    return [r.batch_id for f in folders for r in spark.read.parquet(table_path(f, "runs")).collect()]
+
+
 def test_resume_after_stops_and_a_broken_attempt(spark, tables, expected):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert resume.run_resumable_refresh(spark, tables, work, max_runs=40) is None
-    log = CommitLog(spark, f"{work}/runs")
-    first = set(log.committed())
-    assert len(first) == 40
+    assert len(runs_applied(spark, work)) == 40
     # An attempt that stopped before its marker is ignored and redone.
-    broken = log.new_attempt("run-999999999999")
+    broken = CommitLog(spark, f"{work}/loads").new_attempt("load-000000001")
     spark.range(1).write.parquet(broken)
     assert resume.run_resumable_refresh(spark, tables, work, max_runs=100) is None
-    assert first < set(log.committed())
-    out = upsert.combine_base_tables(resume.run_resumable_refresh(spark, tables, work))
-    assert_frames_match(out.toPandas(), expected, KEY)
-    again = upsert.combine_base_tables(resume.run_resumable_refresh(spark, tables, work))
-    assert_frames_match(again.toPandas(), expected, KEY)
+    assert len(runs_applied(spark, work)) == len(set(runs_applied(spark, work))) == 140
+    for _ in range(2):
+        assert_frames_match(resume.statement_refresh_resume(spark, tables, work).toPandas(), expected, KEY)
+
+
+def test_runs_landed_after_a_finished_refresh_are_applied(spark, tables, expected):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, quotes = (read_table(spark, tables, n) for n in ("statement_lines", "quotes"))
+    stored = refresh.stored_tables(spark, tables)
+    assert resume.apply_runs(spark, lines.where("batch_id % 3 = 0"), work)
+    early = upsert.combine_base_tables(resume.finish(spark, quotes, stored, work)).toPandas()
+    assert resume.apply_runs(spark, lines, work)
+    late = upsert.combine_base_tables(resume.finish(spark, quotes, stored, work)).toPandas()
+    assert_frames_match(late, expected, KEY)
+    assert len(early) < len(late)
 
 
 def _landing(spark, tables, pieces: int) -> tuple:
@@ -75,11 +88,11 @@ def test_stream_over_many_arrivals_and_a_restart(spark, tables, expected):
     work = f"{root}/work"
     land(0)
     land(1)
-    streams.run_streaming_refresh(spark, lines_dir, quotes_dir, stored, work)
+    streams.run_streaming_refresh(spark, lines_dir, quotes_dir, stored, work, files_per_trigger=1)
     land(2)
     land(3)
     # A second run restarts from the checkpoint and reads only the new files.
-    state = streams.run_streaming_refresh(spark, lines_dir, quotes_dir, stored, work)
+    state = streams.run_streaming_refresh(spark, lines_dir, quotes_dir, stored, work, files_per_trigger=1)
     assert len([u for u in CommitLog(spark, f"{work}/epochs").committed() if u.startswith("epoch-")]) >= 4
     out = upsert.combine_base_tables(state.tables())
     assert_frames_match(out.toPandas(), expected, KEY)
@@ -109,3 +122,17 @@ def test_written_tables_are_snapshots(spark, tables):
         b = rerun[name].toPandas()
         assert_frames_match(b, a, KEY)
     assert os.path.exists(table_path(work, "ingest_rejects"))
+
+
+def test_first_run_and_stages_started_alone(spark, tables):
+    landed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("statement_lines", "quotes", "scenarios"):
+        read_table(spark, tables, name).write.parquet(table_path(landed, name))
+    out = f"{landed}/run"
+    run = pipeline.run_scoring(spark, landed, landed, out)
+    panel = jobs.statement_panel(spark, tables)
+    assert run["income_statement"].count() == panel.count() > 0
+    # The stress stage started from the run folder gives the run's own result.
+    alone = jobs.stress_refresh(spark, out).toPandas()
+    assert_frames_match(alone, run["stress_results"].toPandas(), ["ticker", "scenario"])
+    assert pipeline.first_run(spark, landed).count() == run["z_scores"].count()

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_root
+from solvency.functions import montecarlo
 from solvency.operators import portfolio, stress
 from solvency.plans import jobs
 from solvency.sources.tables import read_table
@@ -78,7 +79,7 @@ def test_zone_shift_and_sector_summary(spark, tables, summary):
 
 
 def test_comparison_columns(spark, tables, results):
-    names = [r.scenario for r in stress.scenario_rows(read_table(spark, tables, "scenarios"))]
+    names = [r.scenario for r in stress.scenario_rows(read_table(spark, tables, "scenarios")).collect()]
     cmp = stress.stress_comparison(results, names).toPandas().set_index("ticker")
     assert list(cmp.columns) == ["baseline_z", *[stress.scenario_column_name(n) for n in names]]
     pdf = results.toPandas()
@@ -103,3 +104,22 @@ def test_sector_quantiles_within_rank_bounds(spark, tables):
             assert (level - 0.01) * n <= at_or_below <= (level + 0.01) * n + 1
             assert q >= previous
             previous = q
+
+
+def test_histogram_of_infinite_and_very_narrow_scores(monkeypatch):
+    draws = {"infinite": np.array([1.0, np.inf]), "narrow": np.array([1.0, np.nextafter(1.0, 2)]), "wide": np.array([0.0, 50.0])}
+    monkeypatch.setattr(montecarlo, "simulate_pair", lambda row, n, seed, k: {"stressed_z": draws[row.ticker]})
+    pairs = pd.DataFrame({"ticker": list(draws), "scenario": "s"})
+    found = pd.concat(montecarlo.histogram_batches([pairs], 2, 42, 50))
+    assert sorted(found.ticker.unique()) == ["narrow", "wide"]
+    assert (found.groupby("ticker")["count"].sum() == 2).all() and np.isfinite(found.density).all()
+
+
+def test_stress_tail_by_sector(spark):
+    results = spark.createDataFrame(
+        [("A", "s", 1.81), ("B", "s", 1.9), ("C", "s", None), ("D", "s", None), ("E", "s", -2.0)],
+        "ticker string, scenario string, p1_z double")
+    companies = spark.createDataFrame([("A", "Steel"), ("B", "Steel"), ("C", "Steel"), ("D", "Tin"), ("E", None)],
+                                      "ticker string, sector string")
+    found = {r.sector: tuple(r)[1:] for r in stress.stress_tail_by_sector(results, companies).collect()}
+    assert found == {"Steel": ("s", 3, 1, 1, 0.5), "Tin": ("s", 1, 1, 0, None), None: ("s", 1, 0, 1, 1.0)}
