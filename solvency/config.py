@@ -109,6 +109,10 @@ class EventWindow:
 
 
 DEFAULT_ALTMAN = AltmanModel()
+# Altman's version for companies that do not manufacture: no asset turnover,
+# and X4 takes the book value of equity in place of the market's.
+GENERAL_ALTMAN = AltmanModel(x1=6.56, x2=3.26, x3=6.72, x4=1.05, x5=0.0, safe=2.60, distress=1.10)
+MANUFACTURING_SECTORS = ("Industrials", "Materials", "Consumer Discretionary")
 DEFAULT_BANDS = RiskBands()
 DEFAULT_STRESS = StressConfig()
 DEFAULT_EVENT_WINDOW = EventWindow()

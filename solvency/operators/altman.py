@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solvency.config import DEFAULT_ALTMAN, AltmanModel
+from solvency.config import DEFAULT_ALTMAN, GENERAL_ALTMAN, MANUFACTURING_SECTORS, AltmanModel
 from solvency.functions import scores
+from solvency.functions.numeric import safe_ratio
 from solvency.operators.ranking import rank_within
 
 KEY = ["ticker", "year"]
@@ -90,6 +91,53 @@ def latest_per_ticker(df: DataFrame, order_col: str = "year") -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(newest_first)).where("_rn = 1").drop("_rn")
 
 
+def zone_upgrade_targets(income: DataFrame, balance: DataFrame, market: DataFrame,
+                         model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
+    """For each company below Safe, what each figure alone needs to reach the next zone.
+
+    The score is linear in every figure, so the gap to the zone's threshold,
+    divided by the figure's weight, is the rise it takes. Rank 1 is the smallest
+    rise in relation to the figure.
+    """
+    c = F.col
+    latest = latest_per_ticker(with_zscore(scorable_panel(income, balance, market), model)).where(
+        c("z_score").isNotNull() & ~F.isnan("z_score") & (c("zone") != "Safe"))
+    target = F.when(c("zone") == "Distress", F.lit("Grey")).otherwise(F.lit("Safe"))
+    gap = F.when(c("zone") == "Distress", model.distress).otherwise(model.safe) - c("z_score")
+    over_assets = {"working_capital": model.x1, "retained_earnings": model.x2, "ebit": model.x3, "revenue": model.x5}
+    rise = {name: gap * c("total_assets") / weight for name, weight in over_assets.items()}
+    # Without liabilities the market value has no weight in the score.
+    rise["market_cap"] = F.when(c("total_liabilities") > 0, gap * c("total_liabilities") / model.x4)
+    figures = F.array(*[
+        F.struct(F.lit(name).alias("metric"), c(name).alias("current_value"), (c(name) + change).alias("needed_value"))
+        for name, change in rise.items()])
+    rows = latest.select("ticker", "year", "z_score", "zone", target.alias("target_zone"), F.explode(figures).alias("f"))
+    rows = rows.select("*", "f.*").drop("f").withColumn("change", c("needed_value") - c("current_value"))
+    # try_divide gives null for a figure of zero.
+    rows = rows.withColumn("change_pct", F.try_divide(100 * c("change"), F.abs("current_value")))
+    order = Window.partitionBy("ticker").orderBy(c("change_pct").asc_nulls_last(), "metric")
+    return rows.withColumn("rank", F.row_number().over(order))
+
+
+def sector_adjusted_scores(income: DataFrame, balance: DataFrame, market: DataFrame, companies: DataFrame,
+                           manufacturing: tuple = MANUFACTURING_SECTORS, model: AltmanModel = DEFAULT_ALTMAN,
+                           general: AltmanModel = GENERAL_ALTMAN) -> DataFrame:
+    """Every scored company-year under the Altman model made for its kind of business."""
+    c = F.col
+    rows = with_zscore(scorable_panel(income, balance, market), model).join(
+        companies.select("ticker", "sector"), "ticker", "left")
+    manufactures = c("sector").isNull() | c("sector").isin(*manufacturing)
+    book = safe_ratio(c("shareholders_equity"), c("total_liabilities"))
+    other = general.x1 * c("X1") + general.x2 * c("X2") + general.x3 * c("X3") + general.x4 * book
+    return rows.withColumn("_general", other).select(
+        "ticker", "year", "sector",
+        F.when(manufactures, "manufacturing").otherwise("general").alias("model"),
+        F.when(manufactures, c("z_score")).otherwise(c("_general")).alias("adjusted_z"),
+        F.when(manufactures, c("zone")).otherwise(scores.zone(c("_general"), general)).alias("adjusted_zone"),
+        "z_score", "zone",
+    )
+
+
 def latest_financials(income: DataFrame, balance: DataFrame, market: DataFrame,
                       model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
     """Each ticker's latest scorable year of figures with its Z-score."""

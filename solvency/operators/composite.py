@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from solvency.config import AS_CODED, DEFAULT_BANDS, DOCUMENTED, CompositeProfile, RiskBands
 from solvency.functions import scores
 from solvency.functions.numeric import safe_ratio
-from solvency.operators.altman import KEY, ZSCORE_TABLE_SQL, latest_per_ticker, zscore_table_sql
+from solvency.operators.altman import (
+    KEY, ZSCORE_TABLE_SQL, latest_per_ticker, scorable_panel, with_zscore, zscore_table_sql,
+)
 from solvency.operators.ranking import rank_within
 
 # (metric, higher_is_better), in report order.
@@ -34,7 +36,7 @@ PILLARS = ("altman", "profitability", "liquidity", "efficiency")
 
 def extended_metrics(income: DataFrame, balance: DataFrame, cash_flow: DataFrame,
                      z: DataFrame) -> DataFrame:
-    """Six ratios beside the base figures, Z-score and zone.
+    """Six ratios beside the base figures and the Z-score and zone of stored ``z`` rows.
 
     Cash flow joins on the full key, so one company's free cash flow never
     enters another's margin.
@@ -51,6 +53,16 @@ def extended_metrics(income: DataFrame, balance: DataFrame, cash_flow: DataFrame
         .join(cash_flow.select("ticker", "year", "free_cash_flow"), KEY)
         .join(z.select("ticker", "year", "z_score", "zone"), KEY)
     )
+    return _with_ratios(panel)
+
+
+def company_metrics(income: DataFrame, balance: DataFrame, cash_flow: DataFrame, market: DataFrame) -> DataFrame:
+    """``extended_metrics`` from the base tables alone: one join feeds score and ratios."""
+    panel = scorable_panel(income, balance, market).join(cash_flow.select("ticker", "year", "free_cash_flow"), KEY)
+    return _with_ratios(with_zscore(panel))
+
+
+def _with_ratios(panel: DataFrame) -> DataFrame:
     c = F.col
     return panel.select(
         "ticker", "year", "revenue", "net_income", "total_assets", "total_liabilities",
@@ -93,11 +105,11 @@ def normalization_bounds(metrics: DataFrame) -> DataFrame:
 
 
 def composite_scores(metrics: DataFrame, profile: CompositeProfile = AS_CODED,
-                     bounds: dict | None = None) -> DataFrame:
+                     bounds: dict | None = None, keep: tuple = ()) -> DataFrame:
     """Pillar scores, composite score and distress probability per company-year.
 
     ``bounds`` maps metric to ``(min, max)``; by default they are pooled over
-    ``metrics`` itself.
+    ``metrics`` itself. Columns named in ``keep`` come along.
     """
     if bounds is None:
         bounds = fetch_bounds(metrics)
@@ -114,7 +126,7 @@ def composite_scores(metrics: DataFrame, profile: CompositeProfile = AS_CODED,
     pillars = metrics.select(
         "ticker", "year",
         altman.alias("altman_score"), profitability.alias("profitability_score"),
-        liquidity.alias("liquidity_score"), efficiency.alias("efficiency_score"),
+        liquidity.alias("liquidity_score"), efficiency.alias("efficiency_score"), *keep,
     )
     total = scores.composite(
         F.col("altman_score"), F.col("profitability_score"), F.col("liquidity_score"),
@@ -133,23 +145,22 @@ def fetch_bounds(metrics: DataFrame) -> dict:
     return {m: (row[f"{m}__min"], row[f"{m}__max"]) for m, _ in METRICS}
 
 
-def latest_scores(composite: DataFrame) -> DataFrame:
-    return latest_per_ticker(composite.select("ticker", "year", "composite_score", "distress_probability"))
-
+def distress_ranking(scored: DataFrame, bands: RiskBands = DEFAULT_BANDS, keep: tuple = ()) -> DataFrame:
+    """Each ticker's latest scored row ranked by distress probability.
 
-def distress_ranking(composite: DataFrame, z: DataFrame, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
-    """Each ticker's latest composite row ranked by distress probability.
+    ``scored`` holds composite rows with their zone; columns in ``keep`` come along.
 
     The global rank is computed with ``rank_within`` over range partitions, so
     no single task sorts the whole universe.
     """
-    latest = latest_scores(composite).join(z.select("ticker", "year", "zone"), KEY, "left")
+    latest = latest_per_ticker(
+        scored.select("ticker", "year", "zone", "composite_score", *keep, "distress_probability"))
     ranked = rank_within(
         latest, [], [F.col("distress_probability").desc_nulls_last(), F.col("ticker").asc()],
         rank_col="rank", ties="row_number",
     )
     return ranked.select(
-        F.col("rank").cast("int").alias("rank"), "ticker", "year", "zone", "composite_score", "distress_probability",
+        F.col("rank").cast("int").alias("rank"), "ticker", "year", "zone", "composite_score", *keep, "distress_probability",
         scores.risk_band(F.col("distress_probability"), bands).alias("risk_band"),
     ).orderBy("rank")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from solvency.config import DEFAULT_BANDS, DEFAULT_EVENT_WINDOW, EventWindow, RiskBands
 from solvency.functions import scores
 from solvency.operators.altman import KEY
+from solvency.operators.composite import distress_ranking
 from solvency.operators.ranking import rank_within
 
 DECILES = 10
@@ -35,19 +36,18 @@ def with_event_label(rows: DataFrame, events: DataFrame, window: EventWindow = D
     return rows.join(hits, KEY, "left").withColumn("event", F.coalesce(F.col("_hit"), F.lit(0))).drop("_hit")
 
 
-def scored_years(composite: DataFrame, z: DataFrame, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
-    """Composite rows with the Z-score zone of the same key and the risk band."""
+def scored_years(scored: DataFrame, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
+    """Composite rows, which carry their Z-score and zone, with the risk band."""
     return (
-        composite.select("ticker", "year", "composite_score", "distress_probability")
-        .join(z.select("ticker", "year", "z_score", "zone"), KEY, "left")
+        scored.select("ticker", "year", "composite_score", "distress_probability", "z_score", "zone")
         .withColumn("risk_band", scores.risk_band(F.col("distress_probability"), bands))
     )
 
 
-def event_backtest(composite: DataFrame, z: DataFrame, events: DataFrame,
+def event_backtest(scored: DataFrame, events: DataFrame,
                    window: EventWindow = DEFAULT_EVENT_WINDOW, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
     """Event rate per zone and per risk band, in one aggregation."""
-    rows = with_event_label(scored_years(composite, z, bands), events, window)
+    rows = with_event_label(scored_years(scored, bands), events, window)
     groupings = F.array(
         F.struct(F.lit("zone").alias("grouping"), F.col("zone").alias("label")),
         F.struct(F.lit("risk_band").alias("grouping"), F.col("risk_band").alias("label")),
@@ -131,7 +131,26 @@ def distress_calibration(composite: DataFrame, events: DataFrame, window: EventW
     )
 
 
-def event_warnings(composite: DataFrame, z: DataFrame, events: DataFrame,
+def calibrated_ranking(scored: DataFrame, events: DataFrame, window: EventWindow = DEFAULT_EVENT_WINDOW,
+                       bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
+    """``distress_ranking`` under the logistic fitted on observed credit events.
+
+    If one cut through the scores parts company-years with an event from those
+    without, no fit exists and every probability is null.
+    """
+    labelled = with_event_label(scored.where(F.col("composite_score").isNotNull()).select("ticker", "year", "composite_score"),
+                                events, window)
+    ends = {r.event: r for r in labelled.groupBy("event").agg(
+        F.min("composite_score").alias("low"), F.max("composite_score").alias("high")).collect()}
+    calibrated = F.lit(None).cast("double")
+    if len(ends) == 2 and ends[1].high > ends[0].low and ends[0].high > ends[1].low:
+        fit = distress_calibration(scored, events, window).first()
+        calibrated = scores.distress_probability(F.col("composite_score"), fit.k, fit.midpoint)
+    rows = scored.withColumnRenamed("distress_probability", "default_probability")
+    return distress_ranking(rows.withColumn("distress_probability", calibrated), bands, keep=("default_probability",))
+
+
+def event_warnings(scored: DataFrame, events: DataFrame,
                    bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
     """For each distinct event, the company's last scores from an earlier year.
 
@@ -140,7 +159,7 @@ def event_warnings(composite: DataFrame, z: DataFrame, events: DataFrame,
     each event takes the last score seen before it.
     """
     distinct_events = events.select("ticker", "event_date", "event_type").distinct()
-    score_rows = scored_years(composite, z, bands).select(
+    score_rows = scored_years(scored, bands).select(
         "ticker", F.col("year").alias("_at"), F.lit(1).alias("_kind"),
         F.struct("year", "z_score", "zone", "distress_probability", "risk_band").alias("_score"),
         F.lit(None).cast("date").alias("event_date"), F.lit(None).cast("string").alias("event_type"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from solvency.config import DEFAULT_BANDS, RiskBands
 from solvency.functions import scores
-from solvency.operators.altman import KEY, latest_per_ticker
+from solvency.operators.altman import latest_per_ticker
 from solvency.operators.ranking import rank_within
 
 QUANTILE_LEVELS = (0.10, 0.25, 0.50, 0.75, 0.90)
@@ -59,10 +59,8 @@ def with_sector(df: DataFrame, companies: DataFrame) -> DataFrame:
     return df.join(companies.select("ticker", "sector"), "ticker", "left")
 
 
-def portfolio_year_summary(composite: DataFrame, z: DataFrame, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
-    rows = composite.select("ticker", "year", "distress_probability").join(
-        z.select("ticker", "year", "zone"), KEY, "left"
-    ).withColumn("band", scores.risk_band(F.col("distress_probability"), bands))
+def portfolio_year_summary(scored: DataFrame, bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
+    rows = scored.select("ticker", "year", "distress_probability", "zone").withColumn("band", scores.risk_band(F.col("distress_probability"), bands))
 
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
@@ -112,7 +110,7 @@ def zscore_sector_quantiles(z: DataFrame, companies: DataFrame, accuracy: int =
     )
 
 
-def top_distressed_by_sector(latest: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
+def top_distressed_by_sector(scored: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
     """The k latest-year rows with the highest distress probability per sector.
 
     A rank filter over a window, which Spark plans as a group limit applied
@@ -120,8 +118,8 @@ def top_distressed_by_sector(latest: DataFrame, companies: DataFrame, k: int = 1
     each task.
     """
     rows = with_sector(
-        latest.where(F.col("distress_probability").isNotNull())
-        .select("ticker", "year", "distress_probability"),
+        latest_per_ticker(scored.select("ticker", "year", "distress_probability"))
+        .where(F.col("distress_probability").isNotNull()),
         companies,
     )
     order = Window.partitionBy("sector").orderBy(F.col("distress_probability").desc(), F.col("ticker").asc())

@@ -34,8 +34,8 @@ def zscore_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extended_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    income, balance, cash = _base(spark, tables_dir, "income_statement", "balance_sheet", "cash_flow")
-    return composite.extended_metrics(income, balance, cash, z_scores(spark, tables_dir))
+    return composite.company_metrics(
+        *_base(spark, tables_dir, "income_statement", "balance_sheet", "cash_flow", "market_data"))
 
 
 def normalization_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,6 +47,11 @@ def composite_scores(spark: SparkSession, tables_dir: str, profile=AS_CODED) ->
     return composite.composite_scores(extended_metrics(spark, tables_dir), profile)
 
 
+def scored_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Composite scores that carry the Z-score and zone they were made from."""
+    return composite.composite_scores(extended_metrics(spark, tables_dir), keep=("z_score", "zone"))
+
+
 def composite_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute and write the composite_scores table under the coded weights."""
     out = new_run_dir(spark, "composite_refresh")
@@ -75,6 +80,15 @@ def latest_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return altman.latest_financials(income, balance, market)
 
 
+def zone_upgrade_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return altman.zone_upgrade_targets(*_base(spark, tables_dir, "income_statement", "balance_sheet", "market_data"))
+
+
+def sector_adjusted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return altman.sector_adjusted_scores(
+        *_base(spark, tables_dir, "income_statement", "balance_sheet", "market_data", "companies"))
+
+
 def zone_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return altman.zone_migration(z_scores(spark, tables_dir))
 
@@ -84,7 +98,7 @@ def zscore_year_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distress_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return composite.distress_ranking(composite_scores(spark, tables_dir), z_scores(spark, tables_dir))
+    return composite.distress_ranking(scored_companies(spark, tables_dir))
 
 
 def composite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +173,7 @@ def universe_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return portfolio.portfolio_year_summary(composite_scores(spark, tables_dir), z_scores(spark, tables_dir))
+    return portfolio.portfolio_year_summary(scored_companies(spark, tables_dir))
 
 
 def sector_year_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +186,7 @@ def zscore_sector_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_distressed_by_sector(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return portfolio.top_distressed_by_sector(
-        composite.latest_scores(composite_scores(spark, tables_dir)), read_table(spark, tables_dir, "companies"), k
+        composite_scores(spark, tables_dir), read_table(spark, tables_dir, "companies"), k
     )
 
 
@@ -253,8 +267,7 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.event_backtest(composite_scores(spark, tables_dir), z_scores(spark, tables_dir),
-                                 _events(spark, tables_dir))
+    return events.event_backtest(scored_companies(spark, tables_dir), _events(spark, tables_dir))
 
 
 def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,5 +279,8 @@ def distress_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.event_warnings(composite_scores(spark, tables_dir), z_scores(spark, tables_dir),
-                                 _events(spark, tables_dir))
+    return events.event_warnings(scored_companies(spark, tables_dir), _events(spark, tables_dir))
+
+
+def calibrated_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.calibrated_ranking(scored_companies(spark, tables_dir), _events(spark, tables_dir))

@@ -10,8 +10,9 @@ Running again on its own output with the same lines changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from solvency.operators import ingest, upsert
+from solvency.operators import altman, composite, ingest, upsert
 from solvency.sources.tables import new_run_dir, read_or_empty, read_table, write_and_reload, write_table
 
 BASE_TABLES = upsert.BASE_TABLES
@@ -63,6 +64,42 @@ def zone_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def restated_keys(before: dict, after: dict, names: tuple = ("income_statement", "balance_sheet", "cash_flow")) -> DataFrame:
+    """``(ticker, year)`` of rows whose figures differ between two sets of base tables."""
+    rows = None
+    for name in names:
+        for tables in (before, after):
+            figures = F.array(*[c for c in tables[name].columns if c not in ("ticker", "year")])
+            side = tables[name].select("ticker", "year", F.lit(name).alias("table"), figures.alias("figures"))
+            rows = side if rows is None else rows.union(side)
+    return (
+        rows.groupBy("ticker", "year", "table")
+        .agg(F.count("figures").alias("sides"), F.min("figures").alias("low"), F.max("figures").alias("high"))
+        .where("sides = 1 OR low <> high").select("ticker", "year").distinct()
+    )
+
+
+def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the landed statement lines move each company-year's scores."""
+    before = stored_tables(spark, tables_dir)
+    after = run_statement_refresh(spark, tables_dir, tables_dir, new_run_dir(spark, "restatement_impact"))
+    # Market values stay as stored, so that quotes move nothing.
+    after["market_data"] = before["market_data"]
+    sides = []
+    for tables, side in ((before, "old"), (after, "new")):
+        z = altman.zscore_table(tables["income_statement"], tables["balance_sheet"], tables["market_data"])
+        metrics = composite.company_metrics(*(tables[n] for n in ("income_statement", "balance_sheet", "cash_flow", "market_data")))
+        scored = composite.composite_scores(metrics).select("ticker", "year", F.col("composite_score").alias(f"{side}_composite"))
+        sides.append(z.select("ticker", "year", F.col("z_score").alias(f"{side}_z")).join(scored, ["ticker", "year"], "left"))
+    restated = restated_keys(before, after).withColumn("restated", F.lit(True))
+    return (
+        sides[0].join(sides[1], ["ticker", "year"], "full").join(restated, ["ticker", "year"], "left")
+        .select("ticker", "year", F.coalesce("restated", F.lit(False)).alias("restated"), "old_z", "new_z",
+                (F.col("new_z") - F.col("old_z")).alias("z_change"), "old_composite", "new_composite",
+                (F.col("new_composite") - F.col("old_composite")).alias("composite_change"))
+    )
+
+
 def _refreshed_sql() -> str:
     """CTEs r_income_statement .. r_market_data: the stored tables after the refresh."""
     from solvency.operators.ingest import STATEMENT_PANEL_SQL

@@ -22,6 +22,14 @@ def test_scoring_plans_have_no_python_and_pushed_filters(spark):
     assert "PushedFilters: [IsNotNull(total_assets), GreaterThan(total_assets,0.0)" in z_plan
 
 
+def test_each_base_table_is_scanned_once(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    for job in (jobs.composite_scores, jobs.event_backtest, jobs.event_warnings, jobs.portfolio_year_summary):
+        plan = _plan(job(spark, tables))
+        for name in ("income_statement", "balance_sheet", "cash_flow", "market_data"):
+            assert sum(f"{name}.parquet" in row and "ReadSchema" in row for row in plan.split("\n")) == 1, (job.__name__, name)
+
+
 def test_panel_scan_reads_only_needed_columns(spark):
     tables = os.path.join(data_root(), "sf0.001")
     plan = _plan(jobs.statement_panel(spark, tables))

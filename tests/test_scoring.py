@@ -56,7 +56,7 @@ def test_trend_ranking(spark, golden):
     _, z, metrics = golden
     trends = {r.ticker: r.trend for r in altman.zscore_trend(z).collect()}
     assert trends == {"A": "Declining", "B": "Improving", "C": "N/A"}
-    ranking = composite.distress_ranking(composite.composite_scores(metrics), z).collect()
+    ranking = composite.distress_ranking(composite.composite_scores(metrics, keep=("zone",))).collect()
     assert [(r.rank, r.ticker, r.risk_band) for r in ranking] == [
         (1, "B", "Moderate Risk"), (2, "C", "Low Risk"), (3, "A", "Low Risk")
     ]
