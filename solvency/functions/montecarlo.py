@@ -38,8 +38,12 @@ def simulate_pair(row, n: int, seed: int, coefficients=DEFAULT_COEFFICIENTS) ->
     ``row`` carries the company's figures, its unshocked ``x4`` ratio (NaN when
     market cap is missing) and the scenario's means and deviations.
     """
-    rng = pair_generator(seed, row.ticker, row.scenario)
-    normals = rng.standard_normal((3, n))
+    return stressed_figures(row, pair_generator(seed, row.ticker, row.scenario).standard_normal((3, n)), coefficients)
+
+
+def stressed_figures(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS) -> dict:
+    """Re-score the company under shocks made from three rows of standard normals."""
+    n = normals.shape[1]
     r = row.revenue_mean + row.revenue_std * normals[0]
     c = row.cost_mean + row.cost_std * normals[1]
     a = row.asset_mean + row.asset_std * normals[2]
@@ -112,3 +116,29 @@ def histogram_batches(batches, n: int, seed: int, bins: int, coefficients=DEFAUL
                 "ticker": row.ticker, "bin": numbers, "bin_low": edges[:-1], "bin_high": edges[1:],
                 "count": counts.astype(np.int64), "density": counts / (n * width),
             })
+
+
+def joint_distress_batches(batches, n: int, seed: int, threshold: float, coefficients=DEFAULT_COEFFICIENTS):
+    """Per scenario and draw: how many of the task's companies one shared shock leaves in Distress.
+
+    Rows come ordered by scenario, so only one scenario's draws are held.
+    """
+    scenario, normals, hits, companies, before = None, None, None, 0, 0
+
+    def counted() -> pd.DataFrame:
+        return pd.DataFrame({"scenario": scenario, "draw_id": np.arange(n, dtype=np.int32), "distressed": hits,
+                             "companies": companies, "distressed_before": before})
+
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if row.scenario != scenario:
+                if companies:
+                    yield counted()
+                # No ticker in the key: every task draws the same shocks.
+                scenario, normals = row.scenario, pair_generator(seed, "", row.scenario).standard_normal((3, n))
+                hits, companies, before = np.zeros(n, np.int64), 0, 0
+            hits += stressed_figures(row, normals, coefficients)["stressed_z"] <= threshold
+            companies += 1
+            before += int(row.baseline_z <= threshold)
+    if companies:
+        yield counted()

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solvency.config import DEFAULT_BANDS, DEFAULT_EVENT_WINDOW, EventWindow, RiskBands
+from solvency.config import AS_CODED, DEFAULT_BANDS, DEFAULT_EVENT_WINDOW, CompositeProfile, EventWindow, RiskBands
 from solvency.functions import scores
 from solvency.operators.altman import KEY
-from solvency.operators.composite import distress_ranking
+from solvency.operators.composite import PILLARS, distress_ranking
+from solvency.operators.logistic import fit_logistic, softplus
 from solvency.operators.ranking import rank_within
 
 DECILES = 10
@@ -150,6 +151,66 @@ def calibrated_ranking(scored: DataFrame, events: DataFrame, window: EventWindow
     return distress_ranking(rows.withColumn("distress_probability", calibrated), bands, keep=("default_probability",))
 
 
+def walk_forward_validation(composite: DataFrame, events: DataFrame, window: EventWindow = DEFAULT_EVENT_WINDOW,
+                            default_k: float = 0.1, default_midpoint: float = 50.0) -> DataFrame:
+    """Each year scored by a logistic fitted only on years whose outcomes were known by then.
+
+    A test year has no fit where one cut through the training scores parts the
+    two labels. All years are fitted together, and scores are ranked within a year
+    without sending the year to one task.
+    """
+    spark, c = composite.sparkSession, F.col
+    rows = with_event_label(
+        composite.where(c("composite_score").isNotNull()).select("ticker", "year", "composite_score"), events, window)
+    ranked = rank_within(rows, ["year"], ["composite_score"], rank_col="position")
+    equal = ranked.groupBy("year", "composite_score", "position").agg(
+        F.count("event").alias("n"), F.sum("event").alias("hits")).checkpoint()
+
+    years = [r.year for r in equal.select("year").distinct().collect()]
+    later = F.filter(F.array(*map(F.lit, years)), lambda y: y >= c("year") + window.last)
+    training = rows.select(F.explode(later).alias("fold"), (c("composite_score") / 100).alias("score"), "event")
+    hit, clear = (F.when(c("event") == label, c("score")) for label in (1, 0))
+    folds = training.groupBy("fold").agg(
+        F.count("event").alias("rows"),
+        ((F.max(hit) > F.min(clear)) & (F.max(clear) > F.min(hit))).alias("mixed")).collect()
+    mixed = [r.fold for r in folds if r.mixed]
+    fits = fit_logistic(training.where(c("fold").isin(mixed)), ["score"]) if mixed else {}
+    fitted = spark.createDataFrame(
+        [(r.fold, r.rows, *((float(-b[1] / 100), float(-100 * b[0] / b[1])) if (b := fits.get(r.fold)) is not None else (None, None)))
+         for r in folds], "test_year int, training_rows bigint, k double, midpoint double")
+
+    def loss(k: Column, midpoint: Column) -> Column:
+        t = k * (c("composite_score") - midpoint)
+        return F.sum(c("n") * softplus(t) - (c("n") - c("hits")) * t) / F.sum("n")
+
+    hits, others = F.sum("hits"), F.sum(c("n") - c("hits"))
+    # Equal scores share the mean of their positions.
+    above = F.sum(c("hits") * (c("position") + (c("n") - 1) / 2)) - hits * (hits + 1) / 2
+    return equal.join(F.broadcast(fitted), c("year") == c("test_year")).groupBy("test_year", "training_rows", "k", "midpoint").agg(
+        F.sum("n").alias("test_rows"), hits.alias("test_events"), loss(c("k"), c("midpoint")).alias("log_loss"),
+        loss(F.lit(default_k), F.lit(default_midpoint)).alias("default_log_loss"),
+        F.when(hits * others > 0, 1 - above / (hits * others)).alias("auc"),
+    ).select("test_year", "training_rows", "test_rows", "test_events", "k", "midpoint", "log_loss", "default_log_loss", "auc")
+
+
+def pillar_weight_calibration(composite: DataFrame, events: DataFrame, window: EventWindow = DEFAULT_EVENT_WINDOW,
+                              profile: CompositeProfile = AS_CODED, ridge: float = 0.001) -> DataFrame:
+    """What observed credit events say the four pillar scores should weigh.
+
+    A positive coefficient means that a higher score lowers the risk. Where all
+    company-years have the same label there is nothing to learn and no row.
+    """
+    names = [f"{p}_score" for p in PILLARS]
+    rows = with_event_label(composite.dropna(subset=names).select("ticker", "year", *names), events, window)
+    rows = rows.select(F.lit(0).alias("fold"), "event", *[(F.col(n) / 100).alias(n) for n in names])
+    terms = []
+    if rows.select("event").distinct().count() == 2:
+        intercept, *found = (-fit_logistic(rows, names, ridge)[0]).tolist()
+        terms = [("intercept", intercept, None, None)] + [
+            (n, b, b / sum(found), getattr(profile, p)) for n, b, p in zip(names, found, PILLARS, strict=True)]
+    return composite.sparkSession.createDataFrame(terms, "term string, coefficient double, weight double, coded_weight double")
+
+
 def event_warnings(scored: DataFrame, events: DataFrame,
                    bands: RiskBands = DEFAULT_BANDS) -> DataFrame:
     """For each distinct event, the company's last scores from an earlier year.

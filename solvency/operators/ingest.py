@@ -161,12 +161,13 @@ def unlisted_tickers(facts: DataFrame, companies: DataFrame) -> DataFrame:
     return per_ticker.join(companies.select("ticker"), "ticker", "left_anti")
 
 
-def period_matrix(accepted: DataFrame) -> DataFrame:
+def period_matrix(accepted: DataFrame, *also: str) -> DataFrame:
     """One row per (ticker, period_end): whether an income fact exists, and the
     current delivery of each core label as ``struct(fetched_at, line_id, value)``.
 
     Built in one aggregation straight from accepted lines. Two matrices merge
     with ``merge_period_matrices``, which is how loads resume and stream.
+    Columns named in ``also`` extend the key.
     """
     relevant = accepted.where(
         (F.col("statement") == "income") | F.col("line_item").isin([lab.line_item for lab in CORE_LABELS])
@@ -175,7 +176,7 @@ def period_matrix(accepted: DataFrame) -> DataFrame:
     for lab in CORE_LABELS:
         hit = (F.col("statement") == lab.statement) & (F.col("line_item") == lab.line_item)
         aggs.append(F.max(F.when(hit, _current("value"))).alias(lab.column))
-    return relevant.groupBy(*PERIOD_KEY).agg(*aggs)
+    return relevant.groupBy(*PERIOD_KEY, *also).agg(*aggs)
 
 
 def merge_period_matrices(*matrices: DataFrame) -> DataFrame:
@@ -244,38 +245,57 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def statement_panel(matrix: DataFrame, quotes_latest: DataFrame) -> DataFrame:
-    """Company-year base-table rows built from a period matrix and latest quotes.
+def period_figures(matrix: DataFrame, *also: str) -> DataFrame:
+    """The twelve core values of each income period, zero-filled."""
+    values = [zero_fill(parse_amount(F.col(f"{lab.column}.value"))).alias(lab.column) for lab in CORE_LABELS]
+    return matrix.where("has_income").select("ticker", *also, F.year("period_end").alias("year"), "period_end", *values)
+
+
+def company_years(figures: DataFrame, quotes_latest: DataFrame, *also: str) -> DataFrame:
+    """Base-table rows per company and year, and per value of the columns in ``also``.
 
-    Periods are the income period ends; each takes its twelve core values,
-    zero-filled. With two periods in one calendar year the later one gives the
-    whole row. Market cap is the company's latest quote on every year.
+    With two periods in one calendar year the later one gives the whole row.
+    Market cap is the company's latest quote on every year.
     """
-    values = [zero_fill(parse_amount(F.col(f"{lab.column}.value"))).alias(lab.column) for lab in CORE_LABELS]
-    per_period = matrix.where("has_income").select(
-        "ticker", F.year("period_end").alias("year"), "period_end", *values
-    )
     cols = [lab.column for lab in CORE_LABELS]
     per_year = (
-        per_period.groupBy("ticker", "year")
+        figures.groupBy("ticker", *also, "year")
         .agg(F.max(F.struct("period_end", *cols)).alias("r"))
-        .select("ticker", "year", *[F.col(f"r.{c}").alias(c) for c in cols])
+        .select("ticker", *also, "year", *[F.col(f"r.{c}").alias(c) for c in cols])
         .withColumn("working_capital", F.col("current_assets") - F.col("current_liabilities"))
         .withColumn("free_cash_flow", F.col("operating_cash_flow") - F.abs(F.col("capital_expenditure")))
     )
-    caps = quotes_latest.select("ticker", "market_cap")
+    caps = quotes_latest.select("ticker", *also, "market_cap")
     return (
-        per_year.join(caps, "ticker", "left")
+        per_year.join(caps, ["ticker", *also], "left")
         .withColumn("market_cap", F.coalesce(F.col("market_cap"), F.lit(0.0)))
-        .select("ticker", "year", *PANEL_COLUMNS)
+        .select("ticker", *also, "year", *PANEL_COLUMNS)
     )
 
 
+def statement_panel(matrix: DataFrame, quotes_latest: DataFrame) -> DataFrame:
+    """Company-year base-table rows built from a period matrix and latest quotes."""
+    return company_years(period_figures(matrix), quotes_latest)
+
+
 def build_panel(lines: DataFrame, quotes: DataFrame) -> DataFrame:
     """statement_panel straight from landed lines and quotes."""
     return statement_panel(period_matrix(accepted_lines(lines)), latest_quotes(quotes))
 
 
+def matrix_lines(matrices: DataFrame) -> DataFrame:
+    """Statement matrices as landed lines, one per cell.
+
+    A matrix row holds one line item under several period ends. A missing cell
+    is null; cells beyond the period ends are left out. A cell's line id is its
+    row and place, so the later delivery wins as among landed lines.
+    """
+    cells = F.transform("period_ends", lambda end, i: F.struct(end.alias("period_end"), F.get("cells", i).alias("value")))
+    return matrices.select("*", F.posexplode(cells).alias("place", "cell")).select(
+        F.struct("row_id", "place").alias("line_id"), F.col("matrix_id").alias("batch_id"), "ticker", "statement",
+        "line_item", "cell.period_end", F.col("cell.value").cast("string").alias("value"), "fetched_at")
+
+
 # DuckDB statements of the ingest queries, used as value oracles in tests.
 def _sql_trim(col: str) -> str:
     return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"

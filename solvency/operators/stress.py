@@ -249,6 +249,30 @@ def stress_tail_by_sector(results: DataFrame, companies: DataFrame, model: Altma
     return counts.withColumn("tail_share", F.when(scored > 0, F.col("tail_distress") / scored))
 
 
+def joint_stress(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT_STRESS, partitions: int | None = None,
+                 model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
+    """Per scenario, the share of companies in Distress when one shock hits them all.
+
+    Tasks count their own companies under the scenario's shared draws; the
+    counts add up per draw. Companies without a score are left out.
+    """
+    n, seed, threshold, coefficients = config.draws, config.seed, model.distress, _coefficients(model)
+    pairs = stress_pairs(base.where(F.col("baseline_z").isNotNull()), rows, partitions).sortWithinPartitions("scenario")
+    counts = pairs.mapInPandas(
+        lambda it: montecarlo.joint_distress_batches(it, n, seed, threshold, coefficients),
+        "scenario string, draw_id int, distressed bigint, companies bigint, distressed_before bigint")
+    sums = [F.sum(c).alias(c) for c in ("distressed", "companies", "distressed_before")]
+    companies = F.max("companies")
+    # Counts are divided last, so equal draws give exactly equal shares.
+    return counts.groupBy("scenario", "draw_id").agg(*sums).groupBy("scenario").agg(
+        companies.alias("companies"),
+        (F.max("distressed_before") / companies).alias("baseline_share"),
+        (F.sum("distressed") / (F.count("draw_id") * companies)).alias("mean_share"),
+        (F.percentile("distressed", 0.95) / companies).alias("p95_share"),
+        (F.percentile("distressed", 0.99) / companies).alias("p99_share"),
+    )
+
+
 def scenarios_named(rows: DataFrame, name: str) -> DataFrame:
     chosen = rows.where(F.col("scenario") == name)
     if chosen.isEmpty():

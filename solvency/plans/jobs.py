@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvency.config import AS_CODED, DOCUMENTED
-from solvency.operators import altman, composite, events, ingest, portfolio, stress
+from solvency.operators import altman, composite, events, history, ingest, portfolio, stress
 from solvency.operators.composite import MATRIX_YEARS
 from solvency.sources.tables import new_run_dir, read_table, write_and_reload
 
@@ -156,6 +156,10 @@ def statement_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.build_panel(_lines(spark, tables_dir), read_table(spark, tables_dir, "quotes"))
 
 
+def point_in_time_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.point_in_time_scores(_lines(spark, tables_dir), read_table(spark, tables_dir, "quotes"))
+
+
 def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.coverage(read_table(spark, tables_dir, "income_statement"))
 
@@ -262,6 +266,10 @@ def stress_tail_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stress.stress_tail_by_sector(stress_results(spark, tables_dir), read_table(spark, tables_dir, "companies"))
 
 
+def joint_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stress.joint_stress(*_stress_inputs(spark, tables_dir))
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "credit_events")
 
@@ -284,3 +292,11 @@ def event_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibrated_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.calibrated_ranking(scored_companies(spark, tables_dir), _events(spark, tables_dir))
+
+
+def walk_forward_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.walk_forward_validation(composite_scores(spark, tables_dir), _events(spark, tables_dir))
+
+
+def pillar_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.pillar_weight_calibration(composite_scores(spark, tables_dir), _events(spark, tables_dir))

@@ -20,7 +20,10 @@ BASE_TABLES = upsert.BASE_TABLES
 
 def refresh_tables(spark: SparkSession, lines: DataFrame, quotes: DataFrame, stored: dict,
                    out_dir: str) -> dict:
-    """Write rejects and the four refreshed tables to ``out_dir``; return scans of them."""
+    """Write rejects and the four refreshed tables to ``out_dir``; return scans of them.
+
+    ``lines`` are landed lines, or matrices in that form.
+    """
     write_table(ingest.ingest_rejects(lines), out_dir, "ingest_rejects")
     panel = write_and_reload(ingest.build_panel(lines, quotes), f"{out_dir}/_staging", "statement_panel")
     refreshed = upsert.refresh_base_tables(stored, panel)
@@ -47,6 +50,14 @@ def statement_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.combine_base_tables(run_statement_refresh(spark, tables_dir, tables_dir, out))
 
 
+def matrix_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the four base tables from statement matrices; return the combined refreshed panel."""
+    lines = ingest.matrix_lines(read_table(spark, tables_dir, "statement_matrices"))
+    tables = refresh_tables(spark, lines, read_table(spark, tables_dir, "quotes"), stored_tables(spark, tables_dir),
+                            new_run_dir(spark, "matrix_refresh"))
+    return upsert.combine_base_tables(tables)
+
+
 def zone_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-years whose zone changes when the landed lines are merged in."""
     from solvency.operators.altman import zscore_table
@@ -167,6 +178,14 @@ SELECT ticker, year, z_score, zone, previous_year, change FROM t WHERE trend = '
 
 # DuckDB statements of the refresh queries, used as value oracles in tests.
 STATEMENT_REFRESH_SQL = _statement_refresh_sql()
+# The same statement over matrix cells in the form of landed lines.
+MATRIX_REFRESH_SQL = f"""
+WITH statement_lines AS (
+  SELECT row_id * 100000 + i AS line_id, matrix_id AS batch_id, ticker, statement, line_item,
+    period_ends[i] AS period_end, CAST(cells[i] AS VARCHAR) AS value, fetched_at
+  FROM statement_matrices, unnest(range(1, len(period_ends) + 1)) AS places(i))
+SELECT * FROM ({STATEMENT_REFRESH_SQL})
+"""
 ZONE_REVISIONS_SQL = _zone_revisions_sql()
 SCORING_RUN_SQL = _scoring_run_sql()
 DECLINE_ALERTS_SQL = _decline_alerts_sql()

@@ -26,6 +26,11 @@ QUOTES = _struct(
     ("market_cap", _D), ("price", _D), ("shares_outstanding", _L),
 )
 
+STATEMENT_MATRICES = _struct(
+    ("row_id", _L), ("matrix_id", _L), ("ticker", _S), ("statement", _S), ("line_item", _S),
+    ("period_ends", T.ArrayType(_S)), ("cells", T.ArrayType(_D)), ("fetched_at", _TS),
+)
+
 COMPANIES = _struct(
     ("ticker", _S), ("name", _S), ("position", _L), ("sector", _S),
     ("country", _S), ("fiscal_year_end_month", _I),
@@ -86,6 +91,10 @@ STRESS_RESULTS = _struct(
     ("zone", _S), ("z_change", _D),
 )
 
+SCORED_QUOTES = _struct(
+    ("quote_id", _L), ("ticker", _S), ("quoted_at", _TS), ("market_cap", _D), ("z_score", _D), ("zone", _S),
+)
+
 INGEST_REJECTS = _struct(
     ("line_id", _L), ("batch_id", _L), ("ticker", _S), ("statement", _S),
     ("line_item", _S), ("period_end", _S), ("value", _S), ("fetched_at", _TS),
@@ -94,7 +103,9 @@ INGEST_REJECTS = _struct(
 
 TABLES = {
     "statement_lines": STATEMENT_LINES,
+    "statement_matrices": STATEMENT_MATRICES,
     "quotes": QUOTES,
+    "scored_quotes": SCORED_QUOTES,
     "companies": COMPANIES,
     "scenarios": SCENARIOS,
     "credit_events": CREDIT_EVENTS,

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLE_NAMES = (
     "statement_lines", "quotes", "companies", "scenarios", "income_statement", "balance_sheet",
-    "cash_flow", "market_data", "credit_events",
+    "cash_flow", "market_data", "credit_events", "statement_matrices",
 )
 
 

@@ -50,6 +50,7 @@ CASES = [
     ("top_distressed_by_sector", jobs.top_distressed_by_sector, portfolio.TOP_DISTRESSED_BY_SECTOR_SQL,
      ["sector", "sector_rank"], False),
     ("statement_refresh", refresh.statement_refresh, refresh.STATEMENT_REFRESH_SQL, ["ticker", "year"], False),
+    ("matrix_refresh", refresh.matrix_refresh, refresh.MATRIX_REFRESH_SQL, ["ticker", "year"], False),
     ("zone_revisions", refresh.zone_revisions, refresh.ZONE_REVISIONS_SQL, ["ticker", "year"], False),
     ("scoring_run", pipeline.scoring_run, refresh.SCORING_RUN_SQL, ["ticker", "year"], False),
     ("event_backtest", jobs.event_backtest, events.EVENT_BACKTEST_SQL, ["grouping", "label"], False),
