@@ -1,7 +1,8 @@
 """Toxicity scores learnt by weak supervision.
 
 Many weak voters look at a text: words and word beginnings that labelled toxic
-documents share, and patterns such as shouting. A generative model estimates
+documents share, beginnings that several different words of a text have in
+common, and patterns such as shouting. A generative model estimates
 from their votes how accurate each voter is and which voters repeat each other,
 and turns the votes into a posterior label per sampled document. A linear
 classifier trained on those posteriors scores every text.
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from solvency.llm.frames import held_out, learning_rows, read_corpus
 
 WORD = re.compile(r"[^\W\d_]+")
-# A voter is a whole word, or the first letters of a word followed by a star.
+# A voter is a whole word, or the first letters of words followed by a star for each
+# different word of the text that begins with them; the most stars mean as many or more.
 STEMS = (4, 5, 6)
+MOST_STARS = 3
 PATTERNS = {
     "exclaims": re.compile(r"!!"),
     "shouts": re.compile(r"[A-ZÀ-Þ]{4,}[^a-zß-ÿ]+[A-ZÀ-Þ]{4,}"),
@@ -35,9 +38,16 @@ PATTERNS = {
 }
 
 
-def terms(text: str) -> set:
-    words = set(WORD.findall(text.lower()))
-    return words | {f"{w[:k]}*" for k in STEMS for w in words if len(w) >= k}
+def terms(words: set) -> set:
+    """All that a voter can look for in a text of these words."""
+    begun = Counter(w[:k] for k in STEMS for w in words if len(w) >= k)
+    return words | {b + "*" * min(count, MOST_STARS) for b, count in begun.items()}
+
+
+def beginnings(term: str) -> list:
+    """The beginnings that all words meant by ``term`` share, but for its own."""
+    begin = term.rstrip("*")
+    return [begin[:k] for k in STEMS if k < len(begin) or (k == len(begin) and begin == term)]
 
 
 @dataclass
@@ -55,10 +65,7 @@ class ToxicityModel:
     def votes(self, text: str) -> np.ndarray:
         out = np.zeros(len(self.voters) + len(PATTERNS), np.float32)
         words = {w for w in set(WORD.findall(text.lower())) if w[:STEMS[0]] in self.heads}
-        for word in words:
-            for term in (word, *(f"{word[:k]}*" for k in STEMS if len(word) >= k)):
-                if term in self.at:
-                    out[self.at[term]] = 1
+        out[[self.at[t] for t in terms(words) if t in self.at]] = 1
         out[len(self.voters):] = [bool(p.search(text)) for p in PATTERNS.values()]
         return out
 
@@ -66,22 +73,40 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.votes(text or "") @ self.weights + self.bias))))
 
 
-def find_voters(texts: list, toxic: list, max_voters: int = 300, least: int = 3) -> list:
-    """Words and beginnings that toxic texts share and clean ones lack."""
+def find_voters(texts: list, toxic: list, least: int = 3) -> list:
+    """Terms that toxic texts hold more often than chance explains, at every count seen.
+
+    How much a term tells is left to the label model. Only terms whose surplus could
+    be the luck of one among so many candidates are left out, by a likelihood ratio test.
+    """
     bad, fine = Counter(), Counter()
     for text, is_toxic in zip(texts, toxic, strict=True):
         if is_toxic:
-            bad.update(terms(text))
-    common = {t for t, n in bad.items() if n >= least}
+            bad.update(terms(set(WORD.findall(text.lower()))))
+    common = sorted(t for t, n in bad.items() if n >= least)
+    known = set(common)
     for text, is_toxic in zip(texts, toxic, strict=True):
         if not is_toxic:
-            fine.update(common & terms(text))
-    n_bad, n_fine = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
-    lift = {t: (bad[t] / n_bad) / ((fine[t] + 0.5) / n_fine) for t in common}
-    # A longer beginning seen in the same texts as a shorter one adds nothing.
-    shorter = {t: [f"{t[:k]}*" for k in STEMS if k < len(t.rstrip("*")) or (k == len(t) and t[-1] != "*")] for t in common}
-    keen = [t for t in common if lift[t] >= 8 and not any(bad[s] == bad[t] for s in shorter[t])]
-    return sorted(keen, key=lambda t: (-bad[t] * np.log(lift[t]), t))[:max_voters]
+            fine.update(known & terms(set(WORD.findall(text.lower()))))
+    if not common:
+        return []
+    size = np.array([[sum(toxic)], [len(toxic) - sum(toxic)]], np.float64)
+    held = np.array([[bad[t] for t in common], [fine[t] for t in common]], np.float64)
+    share = held.sum(axis=0) / size.sum()
+    surprise = np.zeros(len(common))
+    for seen, expected in ((held, size * share), (size - held, size * (1 - share))):
+        surprise += 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
+    telling = (held[0] > size[0] * share) & (surprise > 2 * np.log(len(common)))
+    found = {t: x for t, x, tells in zip(common, surprise, telling, strict=True) if tells}
+    widest: dict[str, float] = {}
+    for term, x in found.items():
+        if term.endswith("*"):
+            widest[term.rstrip("*")] = max(x, widest.get(term.rstrip("*"), 0))
+    # One word has one say: a beginning that tells more speaks for the words it begins.
+    voters = [t for t, x in found.items() if all(widest.get(b, 0) < x for b in beginnings(t))]
+    # A beginning that tells at one count of words is weighed at every count.
+    counts = {t.rstrip("*") + "*" * n for t in voters if t.endswith("*") for n in range(1, MOST_STARS + 1)}
+    return sorted((counts & bad.keys()).union(voters))
 
 
 def label_posteriors(votes: np.ndarray, given: np.ndarray, trust: float = 0.95, rounds: int = 15) -> np.ndarray:

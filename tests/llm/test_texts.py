@@ -121,3 +121,19 @@ def test_toxicity_of_unseen_texts():
     assert np.mean([(model.score(text(y)) >= 0.3) == y for y in tried]) > 0.97
     assert all(0 <= model.score(t) < 0.3 for t in ODD)
     assert toxicity.fit_toxicity_model([], []).score("any") < 0.3
+
+
+def test_insults_that_share_a_beginning_with_harmless_words():
+    rng = random.Random(5)
+    # Invented insults: toxic texts hold several words with one beginning, and many clean texts hold one.
+    endings = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"]
+    plain = [f"{a}{b}word" for a in "abcdefgh" for b in "aeiou"]
+
+    def text(toxic):
+        count = rng.randint(2, 6) if toxic else rng.random() < 0.15
+        return " ".join(rng.choices(plain, k=40) + [f"grumpel{e}" for e in rng.sample(endings, count)])
+
+    labels = [rng.random() < 0.1 for _ in range(1200)]
+    model = toxicity.fit_toxicity_model([text(y) for y in labels], labels)
+    assert np.mean([model.score(text(True)) >= 0.3 for _ in range(200)]) > 0.95
+    assert np.mean([model.score(text(False)) < 0.3 for _ in range(200)]) > 0.95
