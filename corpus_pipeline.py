@@ -6,7 +6,8 @@ stays, later copies of long strings are cut out, documents that hold benchmark
 passages go, and the rest is tokenised and packed. All stages but the last keep
 the columns of the documents table.
 
-Rows that share a document id stand or fall together. Empty tables pass through.
+Of rows with equal id and text one stays. Rows that share an id must share their
+text. Empty tables pass through.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.llm import decontamination, language, packing, simhash, suffixes
-from solvency.llm.frames import read_corpus, staged
+from solvency.llm.frames import read_corpus, staged, without_equal_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of least id of each near-duplicate group."""
+    """Keeps the document of least id of each near-duplicate group, once."""
+    docs, _ = without_equal_rows(docs)
     repeats = simhash.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
 

@@ -29,6 +29,21 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_equal_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """One of all rows with equal ``doc_id`` and ``text``, and apart from them the others.
+
+    There are no others where ids are unique, which costs a look at the ids only.
+    """
+    ids = staged(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "equal-rows")
+    if ids.isEmpty():
+        return docs, None
+    # Written down, as row numbers can differ when they are computed again.
+    rows = staged(docs.join(ids, "doc_id", "left_semi").withColumn("_row", F.monotonically_increasing_id()), "equal-rows")
+    firsts = rows.groupBy("doc_id", "text").agg(F.min("_row").alias("_row")).select("_row")
+    first, others = (rows.join(firsts, "_row", how).select(docs.columns) for how in ("left_semi", "left_anti"))
+    return docs.join(ids, "doc_id", "left_anti").unionByName(first), others
+
+
 def learning_rows(doc_id: Column) -> Column:
     """True for the three quarters of documents that models may learn from."""
     return ~held_out(doc_id)

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solvency.llm.frames import read_corpus, staged, text_bytes
+from solvency.llm.frames import read_corpus, staged, text_bytes, without_equal_rows
 from solvency.llm.rolling import BYTE_VALUES, RangeHashes, merged_runs, pieces, slices_of, with_runs
 
 ANCHOR = 64
@@ -276,6 +276,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first
     carried = F.struct(*carry) if carry else F.struct(F.lit(0).alias("none"))
     docs = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), carried.alias("carried"))
+    # Runs are known by document id, so of equal rows only the first takes part in the search.
+    docs, later = without_equal_rows(docs) if keep == "first" else (docs, None)
     texts = docs.select("doc_id", "text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,6 +295,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first
                 ["doc_id", "n_bytes", "kept", "starts", "ends", "carried"])
 
     joined = with_runs(docs.withColumn("text", F.col("text").cast("binary")), repeated_runs(texts, length, keep))
+    if later is not None:
+        size = F.octet_length("text")
+        joined = joined.unionByName(later.select(
+            "doc_id", F.col("text").cast("binary").alias("text"), "carried",
+            F.when(size >= length, F.array(F.lit(0))).alias("starts"), F.when(size >= length, F.array(size)).alias("ends")))
     schema = T.StructType.fromDDL(
         "doc_id bigint, n_bytes bigint, kept binary, starts array<bigint>, ends array<bigint>").add(docs.schema["carried"])
     found = joined.select("doc_id", "text", "carried", "starts", "ends").mapInArrow(remove, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from brute import covered, made_up_texts
@@ -55,3 +56,20 @@ def test_repeated_rows_and_empty_tables(spark):
     assert {bytes(r.kept) for r in suffixes.remove_repeated_bytes(twice, keep="none").collect()} == {b"", b"short"}
     assert passages.remove_repeated_passages(twice.limit(0)).collect() == []
     assert suffixes.remove_repeated_bytes(twice.limit(0)).collect() == []
+
+
+def test_the_first_of_equal_rows_keeps_its_text(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, text), (1, text), (1, text), (2, "short"), (2, "short"), (3, text + " and more")]
+    found = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == [
+        (1, b""), (1, b""), (1, text.encode()), (2, b"short"), (2, b"short"), (3, b" and more")]
+
+
+def test_a_document_loaded_twice_passes_the_deduplication_stages_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in ("apple", "stone")] + ["a short text"]
+    rows = [(i, t, len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:1] + rows[2:], "doc_id bigint, text string, n_chars bigint")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_strings):
+        docs = stage(spark, docs, "")
+    assert sorted(tuple(r) for r in docs.collect()) == rows
