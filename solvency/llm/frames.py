@@ -15,16 +15,18 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, *parted_by: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and hand back a scan of it.
 
+    Columns in ``parted_by`` become folders, so that a later filter on them reads its part only.
+
     This cuts the lineage, so a lost executor costs the running step only, and
     a result that several later steps use is computed once. Spark deletes the
     step's shuffle files once they are garbage to the driver, which is asked to
     look for it here, as a step can shuffle as much as the corpus holds.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    (df.write.partitionBy(*parted_by) if parted_by else df.write).parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
