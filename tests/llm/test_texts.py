@@ -47,6 +47,38 @@ def test_main_text_of_pages(spark):
     assert found[0] == expected and len(found) == len(pages) and found[1] == found[2] == ""
 
 
+# An article made up for the test, and what may stand round it.
+PARAGRAPHS = [
+    "The harbour was quiet when the first boats came back with the morning tide.",
+    "Nobody on the pier had expected them before noon, least of all the buyers from town.",
+    "Prices fell within the hour, and by ten o'clock the last crates were given away.",
+    "It was, the harbour master said later, the best catch in more than thirty years."]
+STORY = "<h1>A good catch</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+REMARKS = "".join(f"<p>I was there on day {i} and it was nothing like what this paper says it was.</p>" for i in range(9))
+TEASER = "<p>Read next: how one small village saved its old lighthouse from the sea.</p>"
+SHAPES = {
+    "sidebar class on the wrapper": f'<div class="layout has-sidebar">{STORY}</div>',
+    "comment state on the wrapper": f'<div class="site comments-open">{STORY}<div class="comments">{REMARKS}</div></div>',
+    "main with a state": f'<nav><a href="/">Home</a></nav><main class="no-banner">{STORY}</main><aside>{TEASER}</aside>',
+    "article with topics": f'<article class="post tags-news">{STORY}</article><div id="sidebar">{TEASER}</div>',
+    "form round the page": f'<form action="/"><div>{STORY}</div><input name="q"></form>',
+    "form round page and sidebar": f'<form><div class="page">{STORY}</div><div class="sidebar">{TEASER}</div></form>',
+    "widget round the article": f'<div class="widget"><article>{STORY}</article><div class="related">{TEASER * 6}</div></div>',
+    "nested wrappers": f'<div class="modal"><div class="menu"><div class="x">{STORY}</div></div></div>',
+    "more comments than article": f'<div class="content">{STORY}</div><section id="comments">{REMARKS * 3}</section>',
+    "comments as articles": f'<main>{STORY}</main><ol class="comment-list"><li><article class="comment">{REMARKS}</article></li></ol>',
+    "old table layout": f'<table><tr><td class="nav"><a href="/">Home</a></td><td>{STORY}</td></tr></table>',
+    "no containers": STORY,
+    "cookie notice before": f'<div class="cookie-notice">{TEASER}</div><div>{STORY}</div><div class="site-footer">{TEASER}</div>',
+    "teasers in a sidebar": f'<div class="story">{STORY}</div><div class="sidebar">{f"<article>{TEASER}</article>" * 7}</div>',
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_article_in_differently_built_pages(shape):
+    assert webpages.main_text(f"<html><body>{SHAPES[shape]}</body></html>") == "\n\n".join(["A good catch", *PARAGRAPHS])
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
