@@ -1,30 +1,32 @@
 """The base-table refresh in loads that can stop at any point and go on later.
 
-Each call applies all fetch runs that no earlier call in the same work folder
-applied, in one Spark job: their lines reduce to a partial period matrix (the
-current delivery of each core fact in those runs), which is written with the
-list of runs it covers and committed by one marker. A stop before the marker
-leaves an attempt nobody reads, and the next call applies the same runs again.
-Runs that land later are applied by the next call. A fetch run has to be landed
-whole before a call sees it.
-
-Partial matrices merge by max over ``(fetched_at, line_id)``, so the order of the
-runs does not change the result. The base tables are written from all committed
-matrices, once per set of loads; the result equals one uninterrupted
-``statement_refresh`` over all lines.
+Each call applies, in one Spark job, every fetch run that no earlier call in the
+same work folder applied, and every run that has grown since: a run can land in
+pieces. Their lines reduce to a partial period matrix (the current delivery of each
+core fact in those runs), which is written with the runs it covers and their sizes
+and committed by one marker. A stop before the marker leaves an attempt nobody
+reads, and the next call applies the same runs again.
+
+Partial matrices merge by max over ``(fetched_at, line_id)``, so neither the order of
+the runs nor applying one twice changes the result. Once no run is left, the new
+loads and the quotes that changed are merged into the maintained base tables, which
+write only the buckets of the companies concerned; the result equals one uninterrupted
+``statement_refresh`` over all lines. A call that finds nothing new writes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solvency.operators import ingest, upsert
+from solvency.plans.maintained import MaintainedTables, newest_quotes
 from solvency.plans.refresh import stored_tables
 from solvency.sources.commits import CommitLog
 from solvency.sources.tables import new_run_dir, read_table, table_path, write_and_reload, write_table
 
-BASE_TABLES = upsert.BASE_TABLES
-
 
 def _loads(spark: SparkSession, work_dir: str) -> tuple[CommitLog, list]:
     """The log of loads and the folders of those committed, oldest first."""
@@ -37,46 +39,55 @@ def _read_loads(spark: SparkSession, loads: list, name: str) -> DataFrame:
 
 
 def apply_runs(spark: SparkSession, lines: DataFrame, work_dir: str, max_runs: int | None = None) -> bool:
-    """Apply the fetch runs not applied yet; True when none is left.
+    """Apply the fetch runs that hold lines not applied yet; True when none is left.
 
     ``max_runs`` applies only that many, least ``batch_id`` first.
     """
     log, loads = _loads(spark, work_dir)
-    pending = lines.join(_read_loads(spark, loads, "runs"), "batch_id", "left_anti") if loads else lines
-    runs = pending.select("batch_id").distinct()
+    runs = lines.groupBy("batch_id").agg(F.count("line_id").alias("lines"))
+    if loads:
+        applied = _read_loads(spark, loads, "runs").groupBy("batch_id").agg(F.max("lines").alias("applied"))
+        runs = runs.join(applied, "batch_id", "left").where("applied IS NULL OR lines > applied").select("batch_id", "lines")
+    pending = runs.count()
+    if not pending:
+        return True
     if max_runs is not None:
         runs = runs.orderBy("batch_id").limit(max_runs)
     unit = f"load-{len(loads):09d}"
     attempt = log.new_attempt(unit)
     runs = write_and_reload(runs, attempt, "runs")
-    if runs.isEmpty():
-        return True
-    chosen = pending.join(runs, "batch_id", "left_semi").select(*lines.columns)
+    chosen = lines.join(runs.select("batch_id"), "batch_id", "left_semi").select(*lines.columns)
     write_table(ingest.period_matrix(ingest.accepted_lines(chosen)), attempt, "period_matrix")
     write_table(ingest.ingest_rejects(chosen), attempt, "ingest_rejects")
     log.commit(unit, attempt)
-    return max_runs is None or pending.join(runs, "batch_id", "left_anti").isEmpty()
+    return max_runs is None or pending <= max_runs
+
+
+def _content_mark(tables: dict) -> str:
+    """A short name for what the tables hold, whatever the order of their rows."""
+    marks = [t.select(F.xxhash64(F.lit(name), *t.columns).cast("decimal(38,0)").alias("mark")) for name, t in tables.items()]
+    total = reduce(DataFrame.union, marks).agg(F.coalesce(F.sum("mark"), F.lit(0)), F.count("mark")).first()
+    return f"{int(total[0]) % (1 << 64):016x}-{total[1]}"
 
 
 def finish(spark: SparkSession, quotes: DataFrame, stored: dict, work_dir: str) -> dict:
-    """Write the refreshed tables from every committed load, once per set of loads."""
+    """The refreshed tables, after merging the loads and quotes they do not hold yet.
+
+    Other stored tables than before start over from them, with all loads.
+    """
     _, loads = _loads(spark, work_dir)
-    log = CommitLog(spark, f"{work_dir}/tables")
-    unit = f"after-{len(loads):09d}"
-    final = log.committed().get(unit)
-    if final is None:
-        final = log.new_attempt(unit)
-        panel = None
-        if loads:
-            partial = _read_loads(spark, loads, "period_matrix")
-            panel = ingest.statement_panel(ingest.merge_period_matrices(partial), ingest.latest_quotes(quotes))
-            panel = write_and_reload(panel, final, "statement_panel")
-            write_table(_read_loads(spark, loads, "ingest_rejects").dropDuplicates(["line_id"]), final, "ingest_rejects")
-        refreshed = upsert.refresh_base_tables(stored, panel) if panel is not None else stored
-        for name in BASE_TABLES:
-            write_table(refreshed[name], final, name)
-        log.commit(unit, final)
-    return {name: read_table(spark, final, name) for name in BASE_TABLES}
+    kept = MaintainedTables(spark, f"{work_dir}/tables-{_content_mark(stored)}", stored)
+    # Units are named loaded-<loads>-<change>.
+    last = kept.store.last_unit()
+    merged, changes = (0, 0) if last == "base" else (int(x) for x in last.split("-")[1:])
+    if loads[merged:]:
+        matrix = _read_loads(spark, loads[merged:], "period_matrix")
+    else:
+        matrix = kept.read("period_matrix").limit(0)
+    known = kept.read("newest_quotes").withColumnRenamed("quote", "known")
+    newer = newest_quotes(quotes).join(known, "ticker", "left").where("NOT quote <=> known").select("ticker", "quote")
+    kept.apply(f"loaded-{len(loads):09d}-{changes + 1:09d}", matrix, newer)
+    return kept.tables()
 
 
 def run_resumable_refresh(spark: SparkSession, tables_dir: str, work_dir: str,

@@ -33,6 +33,9 @@ class CommitLog:
             out.setdefault(unit, f"{self.root}/{unit}/{attempt}")
         return out
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def new_attempt(self, unit: str) -> str:
         return f"{self.root}/{unit}/attempt-{uuid.uuid4().hex}"
 

@@ -1,18 +1,15 @@
 """Keep the base tables current while statement lines and quotes arrive as streams.
 
 Both streams are read with declared schemas and unioned into one stream of
-arrivals. A single stateful aggregation keeps, in Spark's state store, the
-current delivery of every core fact per (ticker, period_end) and the latest
-quote per ticker; in update mode each micro-batch emits only the keys that
-changed, already merged with everything seen before. ``foreachBatch`` then
-upserts those keys into a materialised period matrix and quote table,
-rebuilds the company-year rows of the affected tickers and upserts them into
-the four base tables.
-
-Each epoch writes into a fresh attempt folder and commits it with a marker
-(``CommitLog``); a re-run of an epoch after a restart finds the marker and
-does nothing, so the tables see every arrival exactly once. Rejected lines
-stream into a quarantine table through an append-only file sink.
+arrivals. Each micro-batch is reduced to the current delivery of every core figure
+and the newest quote of every company in it, and merged into the maintained tables
+(``plans.maintained``), which write only the buckets of the companies it concerns.
+All merging is by maximum over what those tables hold, so the streams need no state
+of their own, however late a line can be restated.
+
+Each epoch is committed with a marker; a re-run of an epoch after a restart finds
+the marker and does nothing, so the tables see every arrival exactly once. Rejected
+lines stream into a quarantine table through an append-only file sink.
 """
 
 from __future__ import annotations
@@ -21,19 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.config import CORE_LABELS
-from solvency.operators import altman, ingest, upsert
+from solvency.operators import ingest, upsert
+from solvency.plans.maintained import MaintainedTables, as_latest_quotes, merged_quotes, newest_quotes
 from solvency.plans.refresh import stored_tables
 from solvency.schemas import QUOTES, STATEMENT_LINES
-from solvency.sources.commits import CommitLog
-from solvency.sources.tables import new_run_dir, read_table, table_path, write_table
+from solvency.sources.buckets import BucketedTables
+from solvency.sources.tables import new_run_dir, table_path
 
-BASE_TABLES = upsert.BASE_TABLES
 _QUOTE = "struct<quoted_at:timestamp_ntz,quote_id:bigint,market_cap:double>"
 _CURRENT = "struct<fetched_at:timestamp_ntz,line_id:bigint,value:string>"
 
 
 def _line_arrivals(lines: DataFrame) -> DataFrame:
-    # Detail lines that no job scores would only fill the state store.
+    # Detail lines are not scored by any job.
     accepted = ingest.accepted_lines(lines).where(
         (F.col("statement") == "income") | F.col("line_item").isin([lab.line_item for lab in CORE_LABELS]))
     cols = [F.lit("line").alias("kind"), "ticker", "period_end",
@@ -53,98 +50,15 @@ def _quote_arrivals(quotes: DataFrame) -> DataFrame:
     )
 
 
-def merged_arrivals(lines: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Stateful merge of both streams: one row per changed key, merged so far."""
-    union = _line_arrivals(lines).unionByName(_quote_arrivals(quotes))
-    return union.groupBy("kind", "ticker", "period_end").agg(
+def merged_arrivals(arrivals: DataFrame) -> DataFrame:
+    """One row per period or company that arrived, with its current figures or newest quote."""
+    return arrivals.groupBy("kind", "ticker", "period_end").agg(
         F.max("has_income").alias("has_income"),
         *[F.max(lab.column).alias(lab.column) for lab in CORE_LABELS],
         F.max("quote").alias("quote"),
     )
 
 
-def _latest_quotes(quote_state: DataFrame) -> DataFrame:
-    return quote_state.select(
-        "ticker", F.col("quote.quote_id").alias("quote_id"), F.col("quote.quoted_at").alias("quoted_at"),
-        F.coalesce(F.nanvl(F.col("quote.market_cap"), F.lit(0.0)), F.lit(0.0)).alias("market_cap"),
-    )
-
-
-class StreamingRefresh:
-    """State of one streaming refresh: committed epochs under ``work_dir``."""
-
-    def __init__(self, spark: SparkSession, work_dir: str, stored: dict, with_alerts: bool = False):
-        self.spark = spark
-        self.work_dir = work_dir
-        self.log = CommitLog(spark, f"{work_dir}/epochs")
-        self.with_alerts = with_alerts
-        if "base" not in self.log.committed():
-            self._write_base(stored)
-
-    def _write_base(self, stored: dict) -> None:
-        attempt = self.log.new_attempt("base")
-        empty = self.spark.createDataFrame([], merged_arrivals_schema(self.spark))
-        write_table(empty.where("kind = 'line'").drop("kind", "quote"), attempt, "period_matrix")
-        write_table(empty.where("kind = 'quote'").select("ticker", "quote"), attempt, "quote_state")
-        for name in BASE_TABLES:
-            write_table(stored[name], attempt, name)
-        if self.with_alerts:
-            t = {name: read_table(self.spark, attempt, name) for name in BASE_TABLES}
-            z = altman.zscore_table(t["income_statement"], t["balance_sheet"], t["market_data"])
-            write_table(altman.zscore_trend(z), attempt, "trends")
-        self.log.commit("base", attempt)
-
-    def current(self) -> str:
-        committed = self.log.committed()
-        epochs = sorted(u for u in committed if u.startswith("epoch-"))
-        return committed[epochs[-1]] if epochs else committed["base"]
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.current(), name))
-
-    def apply(self, updates: DataFrame, epoch_id: int) -> None:
-        unit = f"epoch-{epoch_id:012d}"
-        if unit in self.log.committed():
-            return
-        updates = updates.persist()
-        prev = {name: self.read(name) for name in ("period_matrix", "quote_state", *BASE_TABLES)}
-        matrix = upsert.keyed_upsert(
-            prev["period_matrix"], updates.where("kind = 'line'").drop("kind", "quote"), ingest.PERIOD_KEY
-        )
-        quote_state = upsert.keyed_upsert(
-            prev["quote_state"], updates.where("kind = 'quote'").select("ticker", "quote"), ["ticker"]
-        )
-        attempt = self.log.new_attempt(unit)
-        write_table(matrix, attempt, "period_matrix")
-        write_table(quote_state, attempt, "quote_state")
-        matrix = self.spark.read.parquet(table_path(attempt, "period_matrix"))
-        quote_state = self.spark.read.parquet(table_path(attempt, "quote_state"))
-        affected = updates.select("ticker").distinct()
-        panel = ingest.statement_panel(matrix.join(affected, "ticker", "left_semi"), _latest_quotes(quote_state))
-        refreshed = upsert.refresh_base_tables({n: prev[n] for n in BASE_TABLES}, panel)
-        for name in BASE_TABLES:
-            write_table(refreshed[name], attempt, name)
-        if self.with_alerts:
-            t = {name: read_table(self.spark, attempt, name) for name in BASE_TABLES}
-            z = altman.zscore_table(
-                *[t[n].join(affected, "ticker", "left_semi") for n in ("income_statement", "balance_sheet",
-                                                                        "market_data")]
-            )
-            kept = self.read("trends").join(affected, "ticker", "left_anti")
-            write_table(kept.unionByName(altman.zscore_trend(z)), attempt, "trends")
-        self.log.commit(unit, attempt)
-        updates.unpersist()
-
-    def tables(self) -> dict:
-        return {name: self.read(name) for name in BASE_TABLES}
-
-
-def merged_arrivals_schema(spark: SparkSession):
-    lines = spark.createDataFrame([], STATEMENT_LINES)
-    quotes = spark.createDataFrame([], QUOTES)
-    return merged_arrivals(lines, quotes).schema
-
-
 def read_stream(spark: SparkSession, schema, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """A file stream over ``path``: a landing folder, or one file inside its folder."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -157,15 +71,22 @@ def read_stream(spark: SparkSession, schema, path: str, files_per_trigger: int =
 
 
 def run_streaming_refresh(spark: SparkSession, lines_path: str, quotes_path: str, stored: dict,
-                          work_dir: str, files_per_trigger: int = 1000, with_alerts: bool = False) -> StreamingRefresh:
+                          work_dir: str, files_per_trigger: int = 1000, with_alerts: bool = False) -> MaintainedTables:
     """Run both streams until every landed file is read; restartable from ``work_dir``."""
-    state = StreamingRefresh(spark, work_dir, stored, with_alerts)
+    state = MaintainedTables(spark, f"{work_dir}/epochs", stored, with_trends=with_alerts)
+
+    def apply(arrivals: DataFrame, epoch_id: int) -> None:
+        merged = merged_arrivals(arrivals).persist()
+        state.apply(f"epoch-{epoch_id:012d}", merged.where("kind = 'line'").drop("kind", "quote"),
+                    merged.where("kind = 'quote'").select("ticker", "quote"))
+        merged.unpersist()
+
     lines = read_stream(spark, STATEMENT_LINES, lines_path, files_per_trigger)
     quotes = read_stream(spark, QUOTES, quotes_path, files_per_trigger)
     upserts = (
-        merged_arrivals(lines, quotes).writeStream.outputMode("update")
+        _line_arrivals(lines).unionByName(_quote_arrivals(quotes)).writeStream
         .option("checkpointLocation", f"{work_dir}/checkpoints/upserts")
-        .foreachBatch(state.apply)
+        .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
@@ -212,40 +133,30 @@ def decline_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None =
 
 
 def quote_stream_latest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Latest market cap per ticker from the quote stream, kept in the state store.
+    """Latest market cap per ticker from the quote stream.
 
     A call with the ``work_dir`` of an earlier one reads only what landed since.
     """
     work = work_dir or new_run_dir(spark, "quote_stream_latest")
-    log = CommitLog(spark, f"{work}/epochs")
+    latest = BucketedTables(spark, f"{work}/epochs", {"newest_quotes": newest_quotes(spark.createDataFrame([], QUOTES)).schema})
 
-    def apply(updates: DataFrame, epoch_id: int) -> None:
+    def apply(quotes: DataFrame, epoch_id: int) -> None:
         unit = f"epoch-{epoch_id:012d}"
-        committed = log.committed()
-        if unit in committed:
+        if unit in latest.log.committed():
             return
-        epochs = sorted(u for u in committed if u.startswith("epoch-"))
-        attempt = log.new_attempt(unit)
-        if epochs:
-            prev = spark.read.parquet(table_path(committed[epochs[-1]], "latest"))
-            merged = upsert.keyed_upsert(prev, updates, ["ticker"])
-        else:
-            merged = updates
-        write_table(merged, attempt, "latest")
-        log.commit(unit, attempt)
-
-    quotes = read_stream(spark, QUOTES, table_path(tables_dir, "quotes"))
-    query = (
-        quotes.groupBy("ticker").agg(F.max(F.struct("quoted_at", "quote_id", "market_cap")).alias("quote"))
-        .writeStream.outputMode("update")
+        newest = newest_quotes(quotes).persist()
+        change = latest.change(unit, newest)
+        if change.touched:
+            change.write("newest_quotes", merged_quotes(change.old("newest_quotes"), newest))
+            change.commit()
+        newest.unpersist()
+
+    (
+        read_stream(spark, QUOTES, table_path(tables_dir, "quotes")).writeStream
         .option("checkpointLocation", f"{work}/checkpoints")
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    query.awaitTermination()
-    committed = log.committed()
-    epochs = sorted(u for u in committed if u.startswith("epoch-"))
-    if not epochs:
-        return spark.createDataFrame([], "ticker string, quote_id bigint, quoted_at timestamp_ntz, market_cap double")
-    return _latest_quotes(spark.read.parquet(table_path(committed[epochs[-1]], "latest")))
+    return as_latest_quotes(latest.read("newest_quotes"))

@@ -59,6 +59,52 @@ def test_runs_landed_after_a_finished_refresh_are_applied(spark, tables, expecte
     assert len(early) < len(late)
 
 
+def test_runs_that_land_in_pieces_lose_no_line(spark, tables, expected):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, quotes = (read_table(spark, tables, n) for n in ("statement_lines", "quotes"))
+    stored = refresh.stored_tables(spark, tables)
+    # Most runs have lines in both halves of the file.
+    middle = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    halves = [lines.where(F.col("line_id") % 2 == 0).where(F.col("line_id") <= middle), lines]
+    assert halves[0].join(halves[1].where(F.col("line_id") % 2 == 1), "batch_id", "left_semi").count() > 0
+    for landed in halves:
+        assert resume.apply_runs(spark, landed, work)
+        refreshed = resume.finish(spark, quotes, stored, work)
+    assert_frames_match(upsert.combine_base_tables(refreshed).toPandas(), expected, KEY)
+
+
+def _files(folder: str) -> set:
+    return {os.path.join(path, f) for path, _, files in os.walk(folder) for f in files}
+
+
+def test_new_quotes_alone_count_and_nothing_new_writes_nothing(spark, tables, expected):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, quotes = (read_table(spark, tables, n) for n in ("statement_lines", "quotes"))
+    stored = refresh.stored_tables(spark, tables)
+    newest = quotes.agg(F.max("quoted_at")).first()[0]
+    ticker = expected.ticker[expected.market_cap > 0].iloc[0]
+    # A made-up quote, newer than all others.
+    news = quotes.limit(1).withColumns({
+        "quote_id": F.lit(10 ** 12), "ticker": F.lit(ticker), "quoted_at": F.lit(newest) + F.expr("INTERVAL 1 DAY"), "market_cap": F.lit(5.0)})
+    assert resume.apply_runs(spark, lines, work)
+    resume.finish(spark, quotes, stored, work)
+    before = _files(work)
+    assert resume.apply_runs(spark, lines, work)
+    resume.finish(spark, quotes, stored, work)
+    assert _files(work) == before
+    found = upsert.combine_base_tables(resume.finish(spark, quotes.unionByName(news), stored, work)).toPandas()
+    landed = {r.year for r in jobs.statement_panel(spark, tables).where(F.col("ticker") == ticker).collect()}
+    changed = expected.copy()
+    changed.loc[(changed.ticker == ticker) & changed.year.isin(landed), "market_cap"] = 5.0
+    assert_frames_match(found, changed, KEY)
+    # One company's quote rewrites one bucket of each table.
+    written = {os.path.dirname(f) for f in _files(work) - before if "_bucket=" in f}
+    assert len({os.path.basename(f) for f in written}) == 1
+    # Other stored tables start over from them, with all loads.
+    emptied = {name: table.limit(0) for name, table in stored.items()}
+    assert upsert.combine_base_tables(resume.finish(spark, quotes, emptied, work)).count() == jobs.statement_panel(spark, tables).count()
+
+
 def _landing(spark, tables, pieces: int) -> tuple:
     """Split lines and quotes into several landed files, in arrival order."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
