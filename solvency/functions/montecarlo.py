@@ -32,17 +32,32 @@ def _safe_ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     return out
 
 
-def simulate_pair(row, n: int, seed: int, coefficients=DEFAULT_COEFFICIENTS) -> dict:
+def dependent_draws(generator: np.random.Generator, n: int, factor: tuple, freedom: int) -> np.ndarray:
+    """Three rows of draws of unit variance from a multivariate Student distribution.
+
+    ``factor`` times its transpose is the correlation matrix. All three draws share
+    one scale, so that extreme ones come together.
+    """
+    normals = np.array(factor) @ generator.standard_normal((3, n))
+    return normals * np.sqrt((freedom - 2) / generator.chisquare(freedom, n))
+
+
+def simulate_pair(row, n: int, seed: int, coefficients=DEFAULT_COEFFICIENTS, dependence: tuple | None = None) -> dict:
     """Draw ``n`` shocks for one pair and re-score the company under each.
 
+    Shocks are independent and normal, or as ``dependence`` (the arguments of
+    ``dependent_draws``) says.
+
     ``row`` carries the company's figures, its unshocked ``x4`` ratio (NaN when
     market cap is missing) and the scenario's means and deviations.
     """
-    return stressed_figures(row, pair_generator(seed, row.ticker, row.scenario).standard_normal((3, n)), coefficients)
+    generator = pair_generator(seed, row.ticker, row.scenario)
+    draws = dependent_draws(generator, n, *dependence) if dependence else generator.standard_normal((3, n))
+    return stressed_figures(row, draws, coefficients)
 
 
 def stressed_figures(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS) -> dict:
-    """Re-score the company under shocks made from three rows of standard normals."""
+    """Re-score the company under shocks made from three rows of draws of unit variance."""
     n = normals.shape[1]
     r = row.revenue_mean + row.revenue_std * normals[0]
     c = row.cost_mean + row.cost_std * normals[1]
@@ -65,7 +80,7 @@ def stressed_figures(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS
 
 
 def quantile_batches(batches, n: int, seed: int, levels: tuple, keep: tuple = (),
-                     coefficients=DEFAULT_COEFFICIENTS):
+                     coefficients=DEFAULT_COEFFICIENTS, dependence: tuple | None = None):
     """Per pair: linearly interpolated percentiles of stressed Z, plus min and max.
 
     Columns named in ``keep`` pass through from the pair's row. A pair with
@@ -75,7 +90,7 @@ def quantile_batches(batches, n: int, seed: int, levels: tuple, keep: tuple = ()
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            z = simulate_pair(row, n, seed, coefficients)["stressed_z"]
+            z = simulate_pair(row, n, seed, coefficients, dependence)["stressed_z"]
             if np.isnan(z).any():
                 stats = [None] * (len(levels) + 2)
             else:

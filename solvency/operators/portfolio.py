@@ -142,7 +142,7 @@ FROM income_statement GROUP BY ticker ORDER BY ticker
 SELECT ticker, year, round(revenue / 1e9, 2) AS revenue_billions,
   round(net_income / 1e9, 2) AS net_income_billions
 FROM income_statement
-WHERE ticker = (SELECT ticker FROM companies ORDER BY position LIMIT 1)
+WHERE ticker = 'ZQV9'
 ORDER BY year DESC
 """
     universe_sql = f"""

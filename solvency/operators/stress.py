@@ -16,6 +16,7 @@ condition; that output is the purpose of the job.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def shock_draws(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT
 
 def pair_statistics(base: DataFrame, rows: DataFrame, levels: tuple, keep: tuple = (),
                     config: StressConfig = DEFAULT_STRESS, partitions: int | None = None,
-                    model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
+                    model: AltmanModel = DEFAULT_ALTMAN, dependence: tuple | None = None) -> DataFrame:
     """Per (ticker, scenario): percentiles ``q0..`` at ``levels``, and ``z_min``, ``z_max``.
 
     Draws are generated, scored and reduced inside each task; only one row per
@@ -114,15 +115,16 @@ def pair_statistics(base: DataFrame, rows: DataFrame, levels: tuple, keep: tuple
     )
     n, seed, coefficients = config.draws, config.seed, _coefficients(model)
     return pairs.mapInPandas(
-        lambda it: montecarlo.quantile_batches(it, n, seed, levels, keep, coefficients), schema
+        lambda it: montecarlo.quantile_batches(it, n, seed, levels, keep, coefficients, dependence), schema
     )
 
 
 def stress_summary(base: DataFrame, rows: DataFrame, config: StressConfig = DEFAULT_STRESS,
-                   partitions: int | None = None, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
+                   partitions: int | None = None, model: AltmanModel = DEFAULT_ALTMAN,
+                   dependence: tuple | None = None) -> DataFrame:
     """stress_results rows plus the baseline zone, one per (ticker, scenario)."""
     keep = ("year", "baseline_z", "baseline_prob", "baseline_zone")
-    stats = pair_statistics(base, rows, config.quantiles, keep, config, partitions, model)
+    stats = pair_statistics(base, rows, config.quantiles, keep, config, partitions, model, dependence)
     names = {lvl: f"q{i}" for i, lvl in enumerate(config.quantiles)}
     median, p5, p1 = names[0.5], names[0.05], names[0.01]
     return stats.select(
@@ -134,6 +136,49 @@ def stress_summary(base: DataFrame, rows: DataFrame, config: StressConfig = DEFA
     )
 
 
+def change_correlations(income: DataFrame, balance: DataFrame) -> np.ndarray:
+    """Correlations of the yearly changes of revenue, cost share and assets, over all companies.
+
+    A change is the logarithm of the new over the old figure. It takes two years in a
+    row in both tables, with all figures above zero; a correlation that the data leave
+    undefined is 0.
+    """
+    c = F.col
+    figures = income.join(balance.select("ticker", "year", "total_assets"), KEY).select(
+        "ticker", "year", F.array("revenue", F.try_divide(c("revenue") - c("ebit"), c("revenue")), "total_assets").alias("now"))
+    by_year = Window.partitionBy("ticker").orderBy("year")
+    changes = figures.withColumn("old", F.when(F.lag("year").over(by_year) == c("year") - 1, F.lag("now").over(by_year)))
+    usable = F.forall(F.concat("now", "old"), lambda x: F.coalesce((x > 0) & (x < float("inf")), F.lit(False)))
+    logs = changes.where(c("old").isNotNull() & usable).select(
+        *[(F.ln(c("now")[i]) - F.ln(c("old")[i])).alias(f"x{i}") for i in range(3)])
+    # Sums of squares and products, about means known from a first pass.
+    means = logs.agg(*[F.avg(f"x{i}") for i in range(3)]).first()
+    if means[0] is None:
+        return np.eye(3)
+    x = [c(f"x{i}") - F.lit(means[i]) for i in range(3)]
+    pairs = [(0, 0), (1, 1), (2, 2), (0, 1), (0, 2), (1, 2)]
+    sums = logs.agg(*[F.sum(x[i] * x[j]) for i, j in pairs]).first()
+    correlations = np.eye(3)
+    for (i, j), total in list(zip(pairs, sums, strict=True))[3:]:
+        spread = np.sqrt(sums[i] * sums[j])
+        correlations[i, j] = correlations[j, i] = total / spread if spread > 0 else 0.0
+    return correlations
+
+
+def correlated_stress(base: DataFrame, rows: DataFrame, correlations: np.ndarray, freedom: int = 5,
+                      config: StressConfig = DEFAULT_STRESS, partitions: int | None = None,
+                      model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
+    """``stress_summary`` under shocks that move together and have fat tails.
+
+    Shocks follow a Student distribution with ``freedom`` degrees of freedom.
+    """
+    # A root by eigenvectors also exists where some shocks move exactly as one.
+    values, vectors = np.linalg.eigh(correlations)
+    factor = vectors * np.sqrt(np.clip(values, 0.0, None))
+    dependence = (tuple(map(tuple, factor.tolist())), freedom)
+    return stress_summary(base, rows, config, partitions, model, dependence)
+
+
 STRESS_RESULT_COLUMNS = (
     "ticker", "scenario", "year", "baseline_z", "baseline_prob", "median_z", "p5_z", "p1_z", "zone",
     "z_change",

@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvency.config import AS_CODED, DOCUMENTED
-from solvency.operators import altman, composite, events, history, ingest, portfolio, stress
+from solvency.operators import (
+    altman,
+    composite,
+    events,
+    history,
+    ingest,
+    labels,
+    portfolio,
+    severity,
+    spells,
+    stress,
+    vendors,
+)
 from solvency.operators.composite import MATRIX_YEARS
 from solvency.sources.tables import new_run_dir, read_table, write_and_reload
 
@@ -148,6 +160,15 @@ def missing_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.missing_items_report(matrix)
 
 
+def label_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return labels.label_matches(ingest.statement_facts(_lines(spark, tables_dir)))
+
+
+def vendor_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    matrices = read_table(spark, tables_dir, "statement_matrices")
+    return vendors.vendor_reconciliation(_lines(spark, tables_dir), ingest.matrix_lines(matrices))
+
+
 def latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.latest_quotes(read_table(spark, tables_dir, "quotes"))
 
@@ -164,11 +185,8 @@ def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.coverage(read_table(spark, tables_dir, "income_statement"))
 
 
-def company_history(spark: SparkSession, tables_dir: str, ticker: str | None = None) -> DataFrame:
-    """One company's revenue and net income; by default the first company in list order."""
-    if ticker is None:
-        first = read_table(spark, tables_dir, "companies").orderBy("position").select("ticker").first()
-        ticker = first.ticker if first else ""
+def company_history(spark: SparkSession, tables_dir: str, ticker: str) -> DataFrame:
+    """One company's revenue and net income."""
     return portfolio.company_history(read_table(spark, tables_dir, "income_statement"), ticker)
 
 
@@ -266,6 +284,16 @@ def stress_tail_by_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stress.stress_tail_by_sector(stress_results(spark, tables_dir), read_table(spark, tables_dir, "companies"))
 
 
+def correlated_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stress under shocks as correlated as the companies' own yearly changes."""
+    correlations = stress.change_correlations(*_base(spark, tables_dir, "income_statement", "balance_sheet"))
+    return stress.correlated_stress(*_stress_inputs(spark, tables_dir), correlations).drop("baseline_prob", "baseline_zone")
+
+
+def reverse_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return severity.reverse_stress(*_stress_inputs(spark, tables_dir))
+
+
 def joint_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stress.joint_stress(*_stress_inputs(spark, tables_dir))
 
@@ -278,6 +306,14 @@ def event_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_backtest(scored_companies(spark, tables_dir), _events(spark, tables_dir))
 
 
+def event_survival(spark: SparkSession, tables_dir: str, last_year: int = 2026) -> DataFrame:
+    return spells.event_survival(z_scores(spark, tables_dir), _events(spark, tables_dir), last_year)
+
+
+def distress_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spells.distress_spells(z_scores(spark, tables_dir), _events(spark, tables_dir))
+
+
 def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.calibration_table(composite_scores(spark, tables_dir), _events(spark, tables_dir))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvency.operators import altman, composite, ingest, upsert
+from solvency.operators import altman, composite, ingest, upsert, vendors
 from solvency.sources.tables import new_run_dir, read_or_empty, read_table, write_and_reload, write_table
 
 BASE_TABLES = upsert.BASE_TABLES
@@ -25,7 +25,12 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, quotes: DataFrame, sto
     ``lines`` are landed lines, or matrices in that form.
     """
     write_table(ingest.ingest_rejects(lines), out_dir, "ingest_rejects")
-    panel = write_and_reload(ingest.build_panel(lines, quotes), f"{out_dir}/_staging", "statement_panel")
+    return merge_panel(spark, ingest.build_panel(lines, quotes), stored, out_dir)
+
+
+def merge_panel(spark: SparkSession, panel: DataFrame, stored: dict, out_dir: str) -> dict:
+    """Write the stored tables with the rows of ``panel`` merged in; return scans of them."""
+    panel = write_and_reload(panel, f"{out_dir}/_staging", "statement_panel")
     refreshed = upsert.refresh_base_tables(stored, panel)
     for name in BASE_TABLES:
         write_table(refreshed[name], out_dir, name)
@@ -58,6 +63,18 @@ def matrix_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.combine_base_tables(tables)
 
 
+def two_vendor_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the four base tables from both vendors' statements, each filling the other's gaps."""
+    lines = read_table(spark, tables_dir, "statement_lines")
+    cells = ingest.matrix_lines(read_table(spark, tables_dir, "statement_matrices"))
+    out = new_run_dir(spark, "two_vendor_refresh")
+    write_table(ingest.ingest_rejects(lines), out, "ingest_rejects")
+    write_table(ingest.ingest_rejects(cells), out, "matrix_rejects")
+    quotes = ingest.latest_quotes(read_table(spark, tables_dir, "quotes"))
+    panel = ingest.statement_panel(vendors.pooled_matrix(lines, cells), quotes)
+    return upsert.combine_base_tables(merge_panel(spark, panel, stored_tables(spark, tables_dir), out))
+
+
 def zone_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-years whose zone changes when the landed lines are merged in."""
     from solvency.operators.altman import zscore_table
@@ -93,9 +110,12 @@ def restated_keys(before: dict, after: dict, names: tuple = ("income_statement",
 def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the landed statement lines move each company-year's scores."""
     before = stored_tables(spark, tables_dir)
-    after = run_statement_refresh(spark, tables_dir, tables_dir, new_run_dir(spark, "restatement_impact"))
+    matrix = ingest.period_matrix(ingest.accepted_lines(read_table(spark, tables_dir, "statement_lines")))
+    no_quotes = spark.createDataFrame([], "ticker string, market_cap double")
+    panel = write_and_reload(
+        ingest.statement_panel(matrix, no_quotes), new_run_dir(spark, "restatement_impact"), "statement_panel")
     # Market values stay as stored, so that quotes move nothing.
-    after["market_data"] = before["market_data"]
+    after = upsert.refresh_base_tables(before, panel) | {"market_data": before["market_data"]}
     sides = []
     for tables, side in ((before, "old"), (after, "new")):
         z = altman.zscore_table(tables["income_statement"], tables["balance_sheet"], tables["market_data"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 
@@ -43,7 +44,7 @@ CASES = [
     ("quote_stream_latest", jobs.latest_quotes, ingest.LATEST_QUOTES_SQL, ["ticker"], False),
     ("statement_panel", jobs.statement_panel, ingest.STATEMENT_PANEL_SQL, ["ticker", "year"], False),
     ("coverage", jobs.coverage, portfolio.COVERAGE_SQL, ["ticker"], True),
-    ("company_history", jobs.company_history, portfolio.COMPANY_HISTORY_SQL, ["ticker", "year"], True),
+    ("company_history", partial(jobs.company_history, ticker="ZQV9"), portfolio.COMPANY_HISTORY_SQL, ["ticker", "year"], True),
     ("universe_status", jobs.universe_status, portfolio.UNIVERSE_STATUS_SQL, ["ticker"], True),
     ("portfolio_year_summary", jobs.portfolio_year_summary, portfolio.PORTFOLIO_YEAR_SUMMARY_SQL, ["year"], False),
     ("sector_year_scores", jobs.sector_year_scores, portfolio.SECTOR_YEAR_SCORES_SQL, ["sector", "year"], False),
