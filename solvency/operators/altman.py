@@ -52,18 +52,21 @@ def zscore_table(income: DataFrame, balance: DataFrame, market: DataFrame,
     )
 
 
-def zscore_trend(z: DataFrame, model: AltmanModel = DEFAULT_ALTMAN) -> DataFrame:
-    """Latest score per ticker with its move against the previous available year."""
-    newest_first = Window.partitionBy("ticker").orderBy(F.col("year").desc())
+def zscore_trend(z: DataFrame, model: AltmanModel = DEFAULT_ALTMAN, *also: str) -> DataFrame:
+    """Latest score per ticker with its move against the previous available year.
+
+    Columns named in ``also`` extend the key.
+    """
+    newest_first = Window.partitionBy("ticker", *also).orderBy(F.col("year").desc())
     return (
-        z.select("ticker", "year", "z_score", "zone")
+        z.select("ticker", *also, "year", "z_score", "zone")
         .withColumn("_rn", F.row_number().over(newest_first))
         .withColumn("previous_year", F.lead("year").over(newest_first))
         .withColumn("_previous_z", F.lead("z_score").over(newest_first))
         .where(F.col("_rn") == 1)
         .withColumn("change", F.col("z_score") - F.col("_previous_z"))
         .withColumn("trend", scores.trend(F.col("change"), F.col("previous_year").isNotNull(), model))
-        .select("ticker", "year", "z_score", "zone", "previous_year", "change", "trend")
+        .select("ticker", *also, "year", "z_score", "zone", "previous_year", "change", "trend")
     )
 
 

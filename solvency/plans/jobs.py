@@ -181,6 +181,10 @@ def point_in_time_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.point_in_time_scores(_lines(spark, tables_dir), read_table(spark, tables_dir, "quotes"))
 
 
+def zscore_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.level_breaks(point_in_time_scores(spark, tables_dir))
+
+
 def coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.coverage(read_table(spark, tables_dir, "income_statement"))
 

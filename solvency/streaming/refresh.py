@@ -14,7 +14,7 @@ lines stream into a quarantine table through an append-only file sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.config import CORE_LABELS
@@ -29,7 +29,8 @@ _QUOTE = "struct<quoted_at:timestamp_ntz,quote_id:bigint,market_cap:double>"
 _CURRENT = "struct<fetched_at:timestamp_ntz,line_id:bigint,value:string>"
 
 
-def _line_arrivals(lines: DataFrame) -> DataFrame:
+def line_arrivals(lines: DataFrame, *also: Column) -> DataFrame:
+    """Core figures of landed lines, in the form that ``merged_arrivals`` reduces."""
     # Detail lines are not scored by any job.
     accepted = ingest.accepted_lines(lines).where(
         (F.col("statement") == "income") | F.col("line_item").isin([lab.line_item for lab in CORE_LABELS]))
@@ -38,21 +39,24 @@ def _line_arrivals(lines: DataFrame) -> DataFrame:
     for lab in CORE_LABELS:
         hit = (F.col("statement") == lab.statement) & (F.col("line_item") == lab.line_item)
         cols.append(F.when(hit, F.struct("fetched_at", "line_id", "value")).alias(lab.column))
-    return accepted.select(*cols, F.lit(None).cast(_QUOTE).alias("quote"))
+    return accepted.select(*cols, *also, F.lit(None).cast(_QUOTE).alias("quote"))
 
 
-def _quote_arrivals(quotes: DataFrame) -> DataFrame:
+def quote_arrivals(quotes: DataFrame, *also: Column) -> DataFrame:
     return quotes.select(
         F.lit("quote").alias("kind"), "ticker", F.lit(None).cast("date").alias("period_end"),
         F.lit(None).cast("boolean").alias("has_income"),
         *[F.lit(None).cast(_CURRENT).alias(lab.column) for lab in CORE_LABELS],
-        F.struct("quoted_at", "quote_id", "market_cap").alias("quote"),
+        F.struct("quoted_at", "quote_id", "market_cap").alias("quote"), *also,
     )
 
 
-def merged_arrivals(arrivals: DataFrame) -> DataFrame:
-    """One row per period or company that arrived, with its current figures or newest quote."""
-    return arrivals.groupBy("kind", "ticker", "period_end").agg(
+def merged_arrivals(arrivals: DataFrame, *also: str) -> DataFrame:
+    """One row per period or company that arrived, with its current figures or newest quote.
+
+    Columns named in ``also`` extend the key.
+    """
+    return arrivals.groupBy("kind", "ticker", "period_end", *also).agg(
         F.max("has_income").alias("has_income"),
         *[F.max(lab.column).alias(lab.column) for lab in CORE_LABELS],
         F.max("quote").alias("quote"),
@@ -84,7 +88,7 @@ def run_streaming_refresh(spark: SparkSession, lines_path: str, quotes_path: str
     lines = read_stream(spark, STATEMENT_LINES, lines_path, files_per_trigger)
     quotes = read_stream(spark, QUOTES, quotes_path, files_per_trigger)
     upserts = (
-        _line_arrivals(lines).unionByName(_quote_arrivals(quotes)).writeStream
+        line_arrivals(lines).unionByName(quote_arrivals(quotes)).writeStream
         .option("checkpointLocation", f"{work_dir}/checkpoints/upserts")
         .foreachBatch(apply)
         .trigger(availableNow=True)
