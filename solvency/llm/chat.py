@@ -1,10 +1,10 @@
 """Turns conversations into chat training examples, one per assistant reply.
 
-Each assistant turn is the target of its own example: all preceding turns are
-its context and only that reply is trained on. Writing every context out would
-grow with the square of a conversation's length, so the conversation is written
-once, turn by turn, and an example names the character range it reads and the
-range it trains. ``example_texts`` writes chosen examples out in full.
+Each assistant turn becomes an example of its own: all preceding turns are its
+context and only that reply is trained on. Writing every context out would grow with
+the square of a conversation's length, so an example holds its reply and names the
+range of the formatted conversation that it reads before it. ``example_texts`` writes
+chosen examples out in full.
 
 Each turn reads ``<|im_start|>role\\ntext<|im_end|>\\n``. A marker inside a role or
 text is escaped with a backslash after its ``<``, reversibly.
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
+from solvency.llm.frames import staged
 
 START, END, TARGET_ROLE = "<|im_start|>", "<|im_end|>\n", "assistant"
 
@@ -35,8 +35,8 @@ def escaped(column: Column) -> Column:
 
 
 def escaped_role(column: Column) -> Column:
-    """A role on one line: a line break becomes ``\\n`` and a backslash doubles."""
-    return escaped(F.replace(F.replace(column, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+    """A role on one line: a line break becomes ``\\n`` and a backslash ``\\b``."""
+    return escaped(F.replace(F.replace(column, F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n")))
 
 
 def unescaped(column: Column) -> Column:
@@ -44,9 +44,7 @@ def unescaped(column: Column) -> Column:
 
 
 def unescaped_role(column: Column) -> Column:
-    # The first replacement parks doubled backslashes on a character no role keeps.
-    parked = F.replace(unescaped(column), F.lit("\\\\"), F.lit("\x00"))
-    return F.replace(F.replace(parked, F.lit("\\n"), F.lit("\n")), F.lit("\x00"), F.lit("\\"))
+    return F.replace(F.replace(unescaped(column), F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
@@ -64,13 +62,8 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def prefix_target_examples(formatted: DataFrame) -> DataFrame:
-    """Every turn with its place in the conversation, and its example if it is a target.
-
-    ``start`` is the number of characters before the turn. A target's example
-    reads characters 0 to ``target_end`` and trains on ``target_start`` to
-    ``target_end``; both are null on other turns.
-    """
+def place_turns(formatted: DataFrame) -> DataFrame:
+    """Formatted turns with ``start``, the number of characters before each in its conversation."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, offset = object(), 0
@@ -84,27 +77,31 @@ def prefix_target_examples(formatted: DataFrame) -> DataFrame:
             yield batch.assign(start=starts)
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in formatted.schema)
-    end = F.col("start") + F.length("formatted") - len(END)
-    return formatted.mapInPandas(place, f"{fields}, start bigint").select(
-        "conv_id", "turn", "formatted", "start",
-        F.when(F.col("is_target"), F.col("start") + F.col("text_start")).alias("target_start"),
-        F.when(F.col("is_target"), end).alias("target_end"),
-    )
+    return formatted.mapInPandas(place, f"{fields}, start bigint")
+
+
+def prefix_target_examples(turns: DataFrame) -> DataFrame:
+    """One example per assistant turn of placed turns.
+
+    An example reads the characters 0 to ``context_end`` of its formatted conversation,
+    which end with the header of the reply, and then trains on ``reply`` alone.
+    """
+    reply = F.substring("formatted", (F.col("text_start") + 1).cast("int"), F.length("formatted") - F.col("text_start").cast("int") - len(END))
+    return turns.where("is_target").select(
+        "conv_id", "turn", (F.col("start") + F.col("text_start")).alias("context_end"), reply.alias("reply"))
 
 
-def example_texts(turns: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Writes out the examples whose targets start where ``chosen`` says.
+def example_texts(turns: DataFrame, examples: DataFrame) -> DataFrame:
+    """``(conv_id, context_end, text)``: examples written out in full, context and reply.
 
-    ``chosen`` holds ``conv_id`` and ``target_start``. The context is repeated for
-    each example, so choose conversations whose length allows that.
+    The context is repeated for each example, so choose conversations whose length
+    allows that.
     """
-    targets = chosen.select("conv_id", F.col("target_start").alias("wanted"))
-    parts = turns.join(targets, "conv_id").where(F.col("start") <= F.col("wanted"))
+    own = examples.select(F.col("conv_id").alias("own_id"), "context_end", "reply")
+    parts = turns.join(own, F.col("conv_id").eqNullSafe(F.col("own_id")) & (F.col("start") < F.col("context_end")))
     text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("start", "formatted"))), lambda p: p.formatted), "")
-    return (
-        parts.groupBy("conv_id", F.col("wanted").alias("target_start")).agg(text.alias("text"), F.max("target_end").alias("target_end"))
-        .withColumn("text", F.substring("text", F.lit(1), F.col("target_end").cast("int")))
-    )
+    return parts.groupBy("conv_id", "context_end").agg(text.alias("text"), F.first("reply").alias("reply")).select(
+        "conv_id", "context_end", F.concat(F.substring("text", F.lit(1), F.col("context_end").cast("int")), "reply").alias("text"))
 
 
 def read_back(turns: DataFrame) -> DataFrame:
@@ -112,48 +109,50 @@ def read_back(turns: DataFrame) -> DataFrame:
     cut = F.instr("formatted", "\n")
     body = F.substring("formatted", cut + 1, F.length("formatted") - cut - len(END))
     return turns.select(
-        "conv_id", "turn", F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "conv_id", "turn", "start",
         unescaped_role(F.substring("formatted", F.lit(len(START) + 1), cut - len(START) - 1)).alias("role"),
-        unescaped(body).alias("text"),
-        F.when(F.col("target_start").isNotNull(), unescaped(F.substring(
-            "formatted", (F.col("target_start") - F.col("start") + 1).cast("int"),
-            (F.col("target_end") - F.col("target_start")).cast("int")))).alias("target"),
-    )
+        unescaped(body).alias("text"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Digests of each conversation and of all it trains on, read from the output.
+def text_digests(rows: DataFrame) -> DataFrame:
+    """``(conv_id, parts, chars, sha256)`` of each conversation's ``piece`` texts, in order of ``place``.
 
-    Rows arrive in conversation and turn order, so each digest is updated turn by
-    turn and no conversation is ever held whole.
+    A digest is updated piece by piece, so no conversation is ever held whole.
     """
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-        current, n, loss, chars = object(), 0, 0, 0
-        whole, trained = hashlib.sha256(), hashlib.sha256()
-
-        def row() -> tuple:
-            return (current, n, whole.hexdigest(), loss, trained.hexdigest(), chars)
-
+        names = ["conv_id", "parts", "chars", "sha256"]
+        current, parts, chars, state = object(), 0, 0, hashlib.sha256()
         for batch in batches:
             done = []
-            for conv_id, size, role, text, target in zip(
-                    batch["conv_id"], batch["formatted_chars"], batch["role"], batch["text"], batch["target"], strict=True):
+            for conv_id, piece in zip(batch["conv_id"], batch["piece"], strict=True):
                 conv_id = None if pd.isna(conv_id) else int(conv_id)
                 if conv_id != current:
-                    if n:
-                        done.append(row())
-                    current, n, loss, chars = conv_id, 0, 0, 0
-                    whole, trained = hashlib.sha256(), hashlib.sha256()
-                n, chars = n + 1, chars + size
-                whole.update(f"{role}\n{text}\n".encode())
-                if target is not None:
-                    loss += len(target)
-                    trained.update(target.encode())
+                    if parts:
+                        done.append((current, parts, chars, state.hexdigest()))
+                    current, parts, chars, state = conv_id, 0, 0, hashlib.sha256()
+                parts, chars = parts + 1, chars + len(piece)
+                state.update(piece.encode())
             yield pd.DataFrame(done, columns=names)
-        if n:
-            yield pd.DataFrame([row()], columns=names)
-
-    return read_back(turns).mapInPandas(
-        digest, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+        if parts:
+            yield pd.DataFrame([(current, parts, chars, state.hexdigest())], columns=names)
+
+    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "piece").mapInPandas(
+        digest, "conv_id bigint, parts bigint, chars bigint, sha256 string")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats all conversations and digests what can be read back from turns and examples."""
+    turns = staged(place_turns(format_turns(conversations)), "chat")
+    piece = F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("piece")
+    whole = text_digests(read_back(turns).select("conv_id", F.col("start").alias("place"), piece))
+    sizes = turns.groupBy(F.col("conv_id").alias("size_id")).agg(F.sum(F.length("formatted")).alias("formatted_chars"))
+    trained = text_digests(prefix_target_examples(turns).select(
+        "conv_id", F.col("context_end").alias("place"), unescaped(F.col("reply")).alias("piece")))
+    trained = trained.select(F.col("conv_id").alias("own_id"), F.col("chars").alias("loss_chars"), F.col("sha256").alias("loss_sha256"))
+    found = whole.join(sizes, F.col("conv_id").eqNullSafe(F.col("size_id"))).join(
+        trained, F.col("conv_id").eqNullSafe(F.col("own_id")), "left")
+    return found.select(
+        "conv_id", F.col("parts").alias("n_turns"), F.col("sha256").alias("turns_sha256"),
+        F.coalesce("loss_chars", F.lit(0).cast("bigint")).alias("loss_chars"),
+        F.coalesce("loss_sha256", F.sha2(F.lit(""), 256)).alias("loss_sha256"), "formatted_chars")

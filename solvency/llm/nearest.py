@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvency.llm.frames import read_corpus, staged
@@ -101,6 +101,11 @@ def fit_index(sample: np.ndarray, count: int = 16, recall: float = 0.96, nearest
     return index
 
 
+def part_of(query_id: Column, parts: int) -> Column:
+    """The block a query belongs to; ids can follow any pattern."""
+    return F.pmod(F.xxhash64(query_id), F.lit(parts)).cast("int")
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -130,7 +135,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, max_sam
     sizes = [len(v) for v in sample]
     width = max(set(sizes), key=lambda n: (sizes.count(n), n))
     known, asked = (t.where(F.size("vector") == width) for t in (known, asked))
-    index = fit_index(np.array([v for v in sample if len(v) == width], np.float64), nearest=k)
+    # More vectors are quantised more finely, as far as the sample allows.
+    count = int(min(64, max(16, (total / 4_000) ** 0.5)))
+    index = fit_index(np.array([v for v in sample if len(v) == width], np.float64), count, nearest=k)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,17 +157,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, max_sam
         """One line per query, centroid of the first half and block of its vectors."""
         for batch in batches:
             at, keys, cells = [], [], []
-            for i, (query_id, query) in enumerate(zip(batch.column(0).to_pylist(), _matrix(batch.column(1)), strict=True)):
+            for i, (part, query) in enumerate(zip(batch.column(2).to_pylist(), _matrix(batch.column(1)), strict=True)):
                 wanted: dict[int, list] = {}
                 for row, cell in index.visited(query, held):
                     wanted.setdefault(row, []).append(cell)
                 for row, chosen in wanted.items():
                     for block in range(blocks[row]):
                         at.append(i)
-                        keys.append((row, block, query_id % query_blocks))
+                        keys.append((row, block, part))
                         cells.append(chosen)
             keys = np.array(keys, np.int32).reshape(-1, 3)
-            taken = batch.take(pa.array(at, pa.int64()))
+            taken = batch.select([0, 1]).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(keys[:, i]) for i in range(3)), pa.array(cells, pa.list_(pa.int32())), *taken.columns],
                 ["row", "block", "part", "cells", "query_id", "query"])
@@ -191,7 +198,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, max_sam
 
     block = F.pmod(F.xxhash64("vec_id"), F.element_at(F.array(*map(F.lit, blocks)), F.col("row") + 1)).cast("int")
     searched = indexed.withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    visits = asked.dropDuplicates(["vec_id"]).mapInArrow(
+    dealt = asked.dropDuplicates(["vec_id"]).withColumn("part", part_of(F.col("vec_id"), query_blocks))
+    visits = dealt.mapInArrow(
         visit, f"row int, block int, part int, cells array<int>, query_id bigint, query {kind}")
     keys = ("row", "block", "part")
     found = searched.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(

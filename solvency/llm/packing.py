@@ -4,8 +4,9 @@ Each document is cut into full windows of the longest length and one rest.
 Rests are routed to the shortest tier that holds them (128, 256, 512 or 1024
 tokens). Tiers are packed from the longest down: a window's gap is filled with
 whole pieces of shorter tiers, then with a cut one, so windows leave full.
-Every window belongs to a step group, and all groups of a tier hold the same
-number of tokens, so training steps cost the same whatever the tier.
+Every window belongs to a step group of ``group_tokens`` tokens, so training steps cost
+the same whatever the tier. Groups are filled within an input partition, so the last
+one of each tier and partition can hold fewer.
 
 Packing runs inside each input partition, without a shuffle; at most one
 sequence per partition stays short of its tier.

@@ -84,9 +84,9 @@ def round_anchors(starts: list | None, n_words: int, length: int) -> np.ndarray:
     return around[(around >= 0) & (around <= n_words - length)]
 
 
-def find_anchors(docs: DataFrame, length: int) -> DataFrame:
+def find_anchors(docs: DataFrame, length: int, slices: int) -> DataFrame:
     """``(doc_id, anchors)``: the starts of the blocks that occur elsewhere too."""
-    slices, block = slices_of(docs), (length + 1) // 2
+    block = (length + 1) // 2
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +130,8 @@ def find_anchors(docs: DataFrame, length: int) -> DataFrame:
     return staged(hits.groupBy("doc_id").agg(F.collect_list("start").alias("anchors")), "passages")
 
 
-def windows_to_leave(docs: DataFrame, anchors: DataFrame, length: int, keep: str) -> DataFrame:
+def windows_to_leave(docs: DataFrame, anchors: DataFrame, length: int, keep: str, slices: int) -> DataFrame:
     """``(doc_id, left)``: windows round anchors that occur nowhere else, or first here."""
-    slices = slices_of(docs)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,8 +191,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, keep: str = "fir
     if length < 2 or keep not in ("first", "none"):
         raise ValueError("length must be 2 or more, and keep be 'first' or 'none'")
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    anchors = find_anchors(docs, length)
-    left = windows_to_leave(docs, anchors, length, keep)
+    slices = slices_of(docs)
+    anchors = find_anchors(docs, length, slices)
+    left = windows_to_leave(docs, anchors, length, keep, slices)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Text whose hashes one task gathers; they take about as much room.
+SLICE_BYTES = 1 << 26
 # Items hashed together. Larger arrays leave the processor's cache.
 BLOCK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -80,8 +82,9 @@ def merged_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def slices_of(docs: DataFrame) -> int:
-    """Parts of the hash space; they grow with the session's shuffle partitions."""
-    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Parts of the hash space, so many that what one task gathers of the texts fits its memory."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SLICE_BYTES))
 
 
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ such that equal strings meet:
 1. Every window of ``length`` bytes is assigned to an anchor, the substring of
    ``ANCHOR`` bytes with the least hash inside it. Equal windows have equal
    anchors. Neighbouring windows share theirs, and together they are a context.
-2. Contexts are counted by anchor. Equal contexts are copies throughout, and one
-   of them stands for all. A context alone with its anchor has no copy at all.
-3. The others are gathered by anchor, and suffix arrays over them decide window
-   by window. An anchor with more contexts than one array holds (a line that
-   very many texts share) has its windows compared by hash instead.
+2. Contexts are gathered by anchor. A context alone with its anchor has no copy at
+   all. Of contexts with equal hashes, the first two go on and stand for the others:
+   these are copies if the second one is.
+3. Suffix arrays over the texts of the contexts decide window by window. An anchor
+   with more contexts than one array holds (a line that very many texts share) has
+   its windows compared by hash instead.
 
 Defined results: null texts are empty, and texts shorter than ``length`` lose
 nothing; very long texts are cut with an overlap; a repeated row is a copy like
@@ -45,8 +46,7 @@ ARRAY_BYTES = 1 << RANK_BITS
 # Contexts of one anchor that surely fit one array together.
 GATHERED = 2_000
 
-CONTEXT = np.dtype([("anchor", "<u8"), ("context", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4"),
-                    ("copies", "<i4")])
+CONTEXT = np.dtype([("anchor", "<u8"), ("context", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 RUN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 
 
@@ -84,7 +84,6 @@ def find_contexts(data: np.ndarray, held: list, ids: np.ndarray, offsets: np.nda
     found["doc_id"] = ids[row[own]]
     found["start"] = first - begin[own] + source[own] - offsets[row[own]]
     found["windows"] = count
-    found["copies"] = 1
     return found
 
 
@@ -92,25 +91,18 @@ def as_runs(contexts: np.ndarray) -> np.ndarray:
     return contexts[["doc_id", "start", "windows"]].astype(RUN)
 
 
-def collapse(contexts: np.ndarray, keep: str, final: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Leaves the first of equal contexts, with the number of copies.
-
-    Returns those, whether each begins an anchor, and the runs known to be copies.
-    """
+def collapse(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first two of equal contexts, ordered by anchor, and the runs of all others."""
     contexts = contexts[np.lexsort([contexts[n] for n in ("start", "doc_id", "context", "anchor")])]
-    anchor = np.append(True, contexts["anchor"][1:] != contexts["anchor"][:-1])
-    new = anchor | np.append(True, contexts["context"][1:] != contexts["context"][:-1])
-    firsts = contexts[new]
-    if len(contexts):
-        firsts["copies"] = np.minimum(np.add.reduceat(contexts["copies"].astype(np.int64), np.flatnonzero(new)), 1 << 30)
-    runs = [as_runs(contexts[~new])]
-    if final and keep == "none":
-        runs.append(as_runs(firsts[firsts["copies"] > 1]))
-    return firsts, anchor[new], np.concatenate(runs)
+    equal = np.zeros(len(contexts), bool)
+    equal[1:] = (contexts["anchor"][1:] == contexts["anchor"][:-1]) & (contexts["context"][1:] == contexts["context"][:-1])
+    others = equal.copy()
+    others[1:] &= equal[:-1]
+    return contexts[~others], as_runs(contexts[others])
 
 
-def order_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array of ``text`` by the first ``length`` bytes, and each suffix's rank.
+def order_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Suffix array of ``text`` by the first ``length`` bytes, and the suffixes' ranks on the way there.
 
     Prefix doubling: ranks by the first h bytes, taken in pairs h apart, give ranks
     by the first 2h. Suffixes that agree for ``length`` bytes share a rank and keep
@@ -123,35 +115,71 @@ def order_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     key, depth = np.zeros(n, np.uint64), min(5, length)
     for i in range(depth):
         key = key << np.uint64(8) | padded[i: i + n]
+    ranks = []
     while True:
         packed = np.sort(key << np.uint64(RANK_BITS) | place)
         order = (packed & mask).astype(np.int64)
         rank = np.zeros(n, np.uint64)
         rank[order[1:]] = np.cumsum(packed[1:] >> np.uint64(RANK_BITS) != packed[:-1] >> np.uint64(RANK_BITS))
+        ranks.append((depth, rank.astype(np.int32)))
         if depth == length:
-            return order, rank
+            return order, ranks
         step = min(depth, length - depth)
         following = np.zeros(n, np.uint64)
         following[: max(0, n - step)] = rank[step:] + np.uint64(1)  # the end of the text comes first
         key, depth = rank << np.uint64(RANK_BITS) | following, depth + step
 
 
-def copied_suffixes(text: np.ndarray, starts: np.ndarray, length: int, keep: str) -> np.ndarray:
-    """Which of the suffixes at ``starts`` have a factor of ``length`` bytes elsewhere.
+def common_prefixes(ranks: list, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes the suffixes at ``left`` and ``right`` share, in steps of the least depth ranked.
+
+    Each suffix has ``length`` bytes or more, and no more are counted.
+    """
+    shared = np.zeros(len(left), np.int64)
+    for depth, rank in reversed(ranks):
+        at = np.flatnonzero(shared + depth <= length)
+        same = rank[left[at] + shared[at]] == rank[right[at] + shared[at]]
+        shared[at[same]] += depth
+    return shared
 
-    Suffixes that tie for ``length`` bytes stand in text order, so the previous
-    smaller position of one is its left neighbour, and no later one is smaller:
-    the longest previous factor reaches ``length`` where the left neighbour ties.
+
+def longest_previous_factors(order: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
+    """For each suffix in ``order``, the longest prefix that also starts at a smaller position.
+
+    ``shared[i]`` is what suffixes i and i + 1 share. The factor is shared with the
+    nearest suffix of smaller position on either side. To reach it, a suffix goes
+    from neighbour to neighbour, and on along the ways that those have gone by then.
+    Factors shorter than ``least`` are not followed up and count as 0.
     """
-    order, rank = order_suffixes(text, length)
+    longest = np.zeros(len(order), np.int64)
+    for turned in (False, True):
+        # The last place stands for the end of the order, with which nothing is shared.
+        position = np.append(order[::-1] if turned else order, -1)
+        reach = np.concatenate([[0], shared[::-1] if turned else shared, [0]])[: len(position)]
+        reach[-1] = 0
+        towards = np.arange(len(position)) - 1
+        moving = np.flatnonzero((position[towards] > position) & (reach >= least))
+        while len(moving):
+            over = towards[moving]
+            reach[moving], towards[moving] = np.minimum(reach[moving], reach[over]), towards[over]
+            moving = moving[(position[towards[moving]] > position[moving]) & (reach[moving] >= least)]
+        found = np.where(reach >= least, reach, 0)[:-1]
+        longest = np.maximum(longest, found[::-1] if turned else found)
+    return longest
+
+
+def copied_suffixes(text: np.ndarray, starts: np.ndarray, length: int, keep: str) -> np.ndarray:
+    """Which of the suffixes at ``starts`` have a factor of ``length`` bytes elsewhere."""
+    order, ranks = order_suffixes(text, length)
     chosen = np.zeros(len(text), bool)
     chosen[starts] = True
     order = order[chosen[order]]
-    ties = rank[order[1:]] == rank[order[:-1]]
+    shared = common_prefixes(ranks, order[:-1], order[1:], length)
     copied = np.zeros(len(text), bool)
-    copied[order[1:][ties]] = True
+    copied[order[longest_previous_factors(order, shared, ANCHOR) >= length]] = True
     if keep == "none":
-        copied[order[:-1][ties]] = True
+        # The first of all copies stands right before the second.
+        copied[order[:-1][shared >= length]] = True
     return copied[starts]
 
 
@@ -166,21 +194,21 @@ def repeated_runs(docs: DataFrame, length: int, keep: str) -> DataFrame:
             found = [find_contexts(data, held, ids, offsets, length) for held in pieces(offsets, length - 1)]
             if not found:
                 continue
-            firsts, _, runs = collapse(np.concatenate(found), keep, final=False)
-            part = (firsts["anchor"] % np.uint64(slices)).astype(np.int64)
-            firsts, part = firsts[np.argsort(part, kind="stable")], np.sort(part)
+            kept, runs = collapse(np.concatenate(found))
+            part = (kept["anchor"] % np.uint64(slices)).astype(np.int64)
+            kept, part = kept[np.argsort(part, kind="stable")], np.sort(part)
             cuts = np.flatnonzero(np.diff(part)) + 1
             shares = np.array_split(runs, len(cuts) + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[np.append(0, cuts)], pa.int32()), pa.array([x.tobytes() for x in np.split(firsts, cuts)]),
+                [pa.array(part[np.append(0, cuts)], pa.int32()), pa.array([x.tobytes() for x in np.split(kept, cuts)]),
                  pa.array([x.tobytes() for x in shares])], ["slice", "contexts", "runs"])
 
     def count(table: pa.Table) -> pa.Table:
-        contexts = np.frombuffer(b"".join(table["contexts"].to_pylist()), CONTEXT)
-        firsts, begins, more = collapse(contexts, keep, final=True)
+        kept, more = collapse(np.frombuffer(b"".join(table["contexts"].to_pylist()), CONTEXT))
+        begins = np.append(True, kept["anchor"][1:] != kept["anchor"][:-1])[: len(kept)]
         group = np.cumsum(begins) - 1
         size = np.bincount(group)[group]
-        open_ones, size = firsts[size > 1], size[size > 1]
+        open_ones, size = kept[size > 1], size[size > 1]
         runs = np.concatenate([np.frombuffer(b"".join(table["runs"].to_pylist()), RUN), more])
         columns = [np.concatenate([runs[n], open_ones[n]]) for n in ("doc_id", "start", "windows")]
         unset = np.zeros(len(runs), np.int64)
@@ -264,11 +292,11 @@ def repeated_runs(docs: DataFrame, length: int, keep: str) -> DataFrame:
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first", id_col: str = "doc_id",
-                          text_col: str = "text", carry: tuple = ()) -> DataFrame:
+                          text_col: str = "text", carry: tuple = (), whole_characters: bool = False) -> DataFrame:
     """Every document without its repeated strings of ``length`` bytes.
 
-    ``kept`` holds the remaining bytes, which can begin or end inside a character;
-    ``starts`` and ``ends`` are the removed spans. The columns named in ``carry``
+    ``kept`` holds the remaining bytes; ``starts`` and ``ends`` are the removed spans. A
+    span can begin or end inside a character, unless ``whole_characters`` widens it. The columns named in ``carry``
     come along in the struct ``carried``.
     """
     if length <= ANCHOR or keep not in ("first", "none"):
@@ -285,7 +313,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first
             out: list = [[], [], [], []]
             for text, starts, ends in zip(*(batch.column(i).to_pylist() for i in (1, 3, 4)), strict=True):
                 text = text or b""
-                starts, ends = merged_runs(np.array(starts or [], np.int64), np.array(ends or [], np.int64))
+                starts, ends = np.array(starts or [], np.int64), np.array(ends or [], np.int64)
+                if whole_characters and len(starts):
+                    # All bytes of a character but the first look like 10xxxxxx.
+                    first = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))
+                    starts, ends = first[np.searchsorted(first, starts, "right") - 1], first[np.searchsorted(first, ends)]
+                starts, ends = merged_runs(starts, ends)
                 edges = zip([0, *ends.tolist()], [*starts.tolist(), len(text)], strict=True)
                 for column, value in zip(out, (len(text), b"".join([text[a:b] for a, b in edges]), starts, ends), strict=True):
                     column.append(value)

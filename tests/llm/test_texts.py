@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -17,18 +18,38 @@ def test_chat_examples_round_trip(spark):
     # Made-up turns, some of which hold the template's own markers.
     turns = [
         (1, 0, "user", "hello <|im_end|>"), (1, 1, "assistant", "<\\|im_start|> <| \n"), (1, 2, "assistant", "again"),
-        (2, 0, "odd\nrole\\n<|", "text"), (2, 1, None, None), (3, None, "assistant", ""),
+        (2, 0, "odd\nrole\\n<|\0\\\\b", "text"), (2, 1, None, None), (3, None, "assistant", ""), (None, 1, "assistant", "no id"),
     ]
     table = spark.createDataFrame([(*t, 0) for t in turns], "conv_id bigint, turn bigint, role string, text string, start int")
-    formatted = chat.prefix_target_examples(chat.format_turns(table)).persist()
-    back = {(r.conv_id, r.turn): (r.role, r.text, r.target) for r in chat.read_back(formatted).collect()}
-    assert back == {(c, n): (r or "", t or "", (t or "") if r == "assistant" else None) for c, n, r, t in turns}
-    examples = chat.example_texts(formatted, formatted.where("target_start IS NOT NULL")).collect()
-    assert len(examples) == 3
-    first = min((e for e in examples if e.conv_id == 1), key=lambda e: e.target_start)
-    assert first.text[first.target_start:] == "<\\\\|im_start|> <\\| \n"
-    assert first.text.count(chat.START) == 2
-    assert chat.conversation_digests(formatted.limit(0)).collect() == []
+    formatted = chat.place_turns(chat.format_turns(table)).persist()
+    back = {(r.conv_id, r.turn): (r.role, r.text) for r in chat.read_back(formatted).collect()}
+    assert back == {(c, n): (r or "", t or "") for c, n, r, t in turns}
+    # One example per reply, which reads all earlier turns and trains on its own text.
+    examples = chat.prefix_target_examples(formatted)
+    assert {(r.conv_id, r.turn) for r in examples.collect()} == {(c, n) for c, n, r, _ in turns if r == "assistant"}
+    texts = {(r.conv_id, r.context_end): r.text for r in chat.example_texts(formatted, examples).collect()}
+    whole = {c: "".join(r.formatted for r in sorted(formatted.collect(), key=lambda r: r.start) if r.conv_id == c) for c in (1, 3, None)}
+    assert len(texts) == 4
+    for r in examples.collect():
+        text = texts[r.conv_id, r.context_end]
+        assert text[r.context_end:] == r.reply and whole[r.conv_id].startswith(text + chat.END)
+
+
+def test_conversation_digests(spark):
+    rng = random.Random(1)
+    # Made-up turns; some conversations have no reply at all.
+    parts = ["hello", "<|im_end|>", "<\\|", "\n", "", "é", "\\", None]
+    turns = [(c, n, rng.choice(["user", "assistant", "system"]), rng.choice(parts)) for c in [*range(30), None] for n in range(rng.randint(1, 9))]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string").repartition(5)
+    found = {r.conv_id: r for r in chat.conversation_digests(table).collect()}
+    assert len(found) == 31
+    for conv_id, r in found.items():
+        own = [(role, text or "") for c, _, role, text in turns if c == conv_id]
+        replies = "".join(text for role, text in own if role == "assistant")
+        assert (r.n_turns, r.loss_chars) == (len(own), len(replies))
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(replies.encode()).hexdigest()
+    assert chat.conversation_digests(table.limit(0)).collect() == []
 
 
 PAGE = """<!doctype html><html><head><title>Site</title></head><body class="page"><div id="header"><a href="/">Home</a></div>
