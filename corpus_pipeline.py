@@ -34,11 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts later copies of 200-byte strings; documents with nothing left go."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    found = suffixes.remove_repeated_bytes(docs, carry=others).where("n_bytes = 0 OR length(kept) > 0")
-    # A cut can split a character; its stray bytes go.
-    text = F.when(F.size("starts") == 0, F.decode("kept", "UTF-8")).otherwise(
-        F.replace(F.try_validate_utf8(F.make_valid_utf8(F.col("kept").cast("string"))), F.lit("�"), F.lit("")))
-    cut = found.select("doc_id", text.alias("text"), "carried.*")
+    found = suffixes.remove_repeated_bytes(docs, carry=others, whole_characters=True).where("n_bytes = 0 OR length(kept) > 0")
+    cut = found.select("doc_id", F.col("kept").cast("string").alias("text"), *(["carried.*"] if others else []))
     if "n_chars" in cut.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
