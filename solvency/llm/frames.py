@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,10 @@ from pyspark.sql import functions as F
 from solvency.sources.tables import new_run_dir, table_path
 
 
+# Where staged tables lie, as long as they are in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one corpus table; only the columns used later are read."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -28,7 +34,16 @@ def staged(df: DataFrame, job: str, *parted_by: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     (df.write.partitionBy(*parted_by) if parted_by else df.write).parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Deletes what ``staged`` wrote for ``table``, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def without_equal_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:

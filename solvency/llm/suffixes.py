@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solvency.llm.frames import read_corpus, staged, text_bytes, without_equal_rows
+from solvency.llm.frames import discard, read_corpus, staged, text_bytes, without_equal_rows
 from solvency.llm.rolling import BYTE_VALUES, RangeHashes, merged_runs, pieces, slices_of, with_runs
 
 ANCHOR = 64
@@ -130,16 +130,22 @@ def order_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, list[tupl
         key, depth = rank << np.uint64(RANK_BITS) | following, depth + step
 
 
-def common_prefixes(ranks: list, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+def common_prefixes(ranks: list, left: np.ndarray, right: np.ndarray, length: int, least: int = 0) -> np.ndarray:
     """How many bytes the suffixes at ``left`` and ``right`` share, in steps of the least depth ranked.
 
-    Each suffix has ``length`` bytes or more, and no more are counted.
+    Each suffix has ``length`` bytes or more, and no more are counted. Where not even
+    the first depth ranked beyond ``least`` is shared, the count is 0.
     """
-    shared = np.zeros(len(left), np.int64)
-    for depth, rank in reversed(ranks):
-        at = np.flatnonzero(shared + depth <= length)
-        same = rank[left[at] + shared[at]] == rank[right[at] + shared[at]]
-        shared[at[same]] += depth
+    whole = ranks[-1][1]
+    shared = np.where(whole[left] == whole[right], length, 0)
+    first = next(rank for depth, rank in ranks if depth >= min(least, length))
+    open_ones = np.flatnonzero((shared == 0) & (first[left] == first[right]))
+    left, right, count = left[open_ones], right[open_ones], np.zeros(len(open_ones), np.int64)
+    for depth, rank in reversed(ranks[:-1]):
+        at = np.flatnonzero(count + depth <= length)
+        same = rank[left[at] + count[at]] == rank[right[at] + count[at]]
+        count[at[same]] += depth
+    shared[open_ones] = count
     return shared
 
 
@@ -174,7 +180,7 @@ def copied_suffixes(text: np.ndarray, starts: np.ndarray, length: int, keep: str
     chosen = np.zeros(len(text), bool)
     chosen[starts] = True
     order = order[chosen[order]]
-    shared = common_prefixes(ranks, order[:-1], order[1:], length)
+    shared = common_prefixes(ranks, order[:-1], order[1:], length, ANCHOR)
     copied = np.zeros(len(text), bool)
     copied[order[longest_previous_factors(order, shared, ANCHOR) >= length]] = True
     if keep == "none":
@@ -288,7 +294,10 @@ def repeated_runs(docs: DataFrame, length: int, keep: str) -> DataFrame:
         by_hash = by_hash.where(F.struct("doc_id", "start") != F.col("first"))
     ends = (F.col("start") + length).alias("end")
     known = spans.where("contexts = 0").select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    return known.union(sorted_out).union(by_hash.select("doc_id", "start", ends))
+    runs = staged(known.union(sorted_out).union(by_hash.select("doc_id", "start", ends)), "suffixes")
+    # The texts of the contexts take as much room as the copies in the corpus.
+    discard(contexts)
+    return runs
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first", id_col: str = "doc_id",
