@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvency.llm import decontamination, language, packing, simhash, suffixes
-from solvency.llm.frames import read_corpus, staged, without_equal_rows
+from solvency.llm.frames import discard, read_corpus, staged, without_equal_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents table."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    """Applies all stages to the documents table; only the last one's result is kept."""
+    docs, before = read_corpus(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        if before is not None:
+            discard(before)
+        before = docs
     return docs
