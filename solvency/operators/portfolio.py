@@ -100,6 +100,25 @@ def sector_year_scores(z: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def score_sketches(z: DataFrame, companies: DataFrame, k: int = 800) -> DataFrame:
+    """A mergeable sketch of the Z-scores of each sector and year.
+
+    With the default ``k``, a quantile read from sketches is off by under half a
+    percent of the companies. A year's sketches are stored once and never made again.
+    """
+    rows = with_sector(z.select("ticker", "year", "z_score"), companies).where(
+        F.col("z_score").isNotNull() & ~F.isnan("z_score"))
+    return rows.groupBy("sector", "year").agg(F.count("z_score").alias("scored"), F.kll_sketch_agg_double("z_score", k).alias("sketch"))
+
+
+def sketched_quantiles(sketches: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Z-score quantiles per sector over a range of years, from stored sketches alone."""
+    merged = sketches.where(F.col("year").between(first_year, last_year)).groupBy("sector").agg(
+        F.sum("scored").alias("scored"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select("sector", F.lit(first_year).alias("first_year"), F.lit(last_year).alias("last_year"), "scored", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(f"q{int(round(level * 100))}") for level in QUANTILE_LEVELS])
+
+
 def zscore_sector_quantiles(z: DataFrame, companies: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate Z-score quantiles per sector and year (mergeable sketches)."""
     rows = with_sector(z.select("ticker", "year", "z_score"), companies).where(F.col("z_score").isNotNull())

@@ -10,6 +10,7 @@ output root and return a scan of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solvency.config import AS_CODED, DOCUMENTED
 from solvency.operators import (
@@ -19,6 +20,7 @@ from solvency.operators import (
     history,
     ingest,
     labels,
+    peers,
     portfolio,
     severity,
     spells,
@@ -50,6 +52,10 @@ def extended_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         *_base(spark, tables_dir, "income_statement", "balance_sheet", "cash_flow", "market_data"))
 
 
+def peer_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.closest_peers(peers.profiles(extended_metrics(spark, tables_dir)))
+
+
 def normalization_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return composite.normalization_bounds(extended_metrics(spark, tables_dir))
 
@@ -210,6 +216,14 @@ def zscore_sector_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.zscore_sector_quantiles(z_scores(spark, tables_dir), read_table(spark, tables_dir, "companies"))
 
 
+def sector_quantiles_over_years(spark: SparkSession, tables_dir: str, years: int = 5) -> DataFrame:
+    """Z-score quantiles per sector over the latest years, from one stored sketch per sector and year."""
+    sketches = portfolio.score_sketches(z_scores(spark, tables_dir), read_table(spark, tables_dir, "companies"))
+    sketches = write_and_reload(sketches, new_run_dir(spark, "score_sketches"), "score_sketches")
+    last = sketches.agg(F.max("year")).first()[0] or 0
+    return portfolio.sketched_quantiles(sketches, last - years + 1, last)
+
+
 def top_distressed_by_sector(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return portfolio.top_distressed_by_sector(
         composite_scores(spark, tables_dir), read_table(spark, tables_dir, "companies"), k
