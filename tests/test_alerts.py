@@ -8,11 +8,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from solvency.operators import altman, history, ingest
+from solvency.operators import history
 from solvency.schemas import BASE_TABLE_COLUMNS, TABLES
-from solvency.sources.tables import read_tables, table_path, write_table
+from solvency.sources.tables import table_path, write_table
 from solvency.streaming.alerts import alert_history
 from solvency.streaming.refresh import decline_alerts, quote_stream_latest
 
@@ -57,29 +56,38 @@ def landing(spark, tmp_path):
     return land
 
 
-def plain_alerts(spark, store: str) -> list:
-    """Alerts found by loading, for each day, all that had landed by then."""
-    lines, quotes = read_tables(spark, store, "statement_lines", "quotes")
+def plain_alerts(lines: list, quotes: list) -> list:
+    """Alerts found by going through the days one by one with all that had landed by then."""
     out, standing = [], {}
     for day in (date(2025, 3, 1) + timedelta(days=i) for i in range(24)):
-        panel = ingest.build_panel(lines.where(F.to_date("fetched_at") <= F.lit(day)), quotes.where(F.to_date("received_at") <= F.lit(day)))
-        trends = altman.zscore_trend(altman.with_zscore(panel.where("total_assets > 0"))).where("trend = 'Declining'").collect()
-        for ticker in standing.keys() - {r.ticker for r in trends}:
+        facts = {(r[2], int(r[5][:4]), r[4]): float(r[6]) for r in sorted(lines, key=lambda r: (r[7], r[0])) if r[7].date() <= day}
+        caps = {r[1]: r[4] for r in sorted(quotes, key=lambda r: (r[2], r[0])) if r[3].date() <= day}
+        scores: dict = {}
+        for (ticker, year, item), revenue in sorted(facts.items()):
+            assets, debt = (facts.get((ticker, year, name), 0.0) for name in list(FIGURES)[1:])
+            if item == "Total Revenue" and assets > 0:
+                scores.setdefault(ticker, []).append((year, 0.6 * (caps.get(ticker, 0.0) / debt if debt else 0.0) + revenue / assets))
+        moves = {t: (own[-1][0], own[-1][1], own[-1][1] - own[-2][1]) for t, own in scores.items() if len(own) > 1}
+        declining = {t: move for t, move in moves.items() if move[2] < -0.1}
+        for ticker in standing.keys() - declining.keys():
             standing.pop(ticker)[2] = day
-        for r in trends:
-            if r.ticker not in standing:
-                standing[r.ticker] = [r.ticker, day, None, r.year, r.z_score, r.change]
-                out.append(standing[r.ticker])
-    return sorted(map(tuple, out))
+        for ticker in declining.keys() - standing.keys():
+            standing[ticker] = [ticker, day, None, *declining[ticker]]
+            out.append(standing[ticker])
+    return sorted(out)
 
 
 def test_alerts_raised_and_withdrawn_over_restarts(spark, landing, tmp_path):
     work = str(tmp_path / "work")
     # The second landing brings lines that belong before those of the first.
+    landed: tuple = ([], [])
     for lines, quotes in ((LINES[::2], QUOTES[1:3]), (LINES[1::2], QUOTES[:1] + QUOTES[3:])):
         store = landing(lines, quotes)
+        landed = landed[0] + lines, landed[1] + quotes
         found = alert_history(spark, store, work)
-        assert sorted(tuple(r) for r in found.collect()) == plain_alerts(spark, store)
+        rows, expected = sorted(tuple(r) for r in found.collect()), plain_alerts(*landed)
+        assert [r[:4] for r in rows] == [tuple(e[:4]) for e in expected]
+        assert [x for r in rows for x in r[4:]] == pytest.approx([x for e in expected for x in e[4:]])
     alerts = [(r.ticker, r.withdrawn_on is None) for r in found.collect()]
     assert alerts.count(("A", False)) >= 2 and ("B", False) in alerts
     assert sorted(alert_history(spark, store, work).collect()) == sorted(found.collect())
