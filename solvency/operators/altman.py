@@ -276,3 +276,34 @@ FROM s
 UNION ALL
 SELECT ticker, year, z_score, NULL::DOUBLE FROM z WHERE z_score IS NULL
 """
+
+ZONE_UPGRADE_TARGETS_SQL = f"""
+WITH z AS (SELECT * FROM ({ZSCORE_TABLE_SQL}) QUALIFY year = max(year) OVER (PARTITION BY ticker)),
+w AS (SELECT z.ticker, z.year, z_score, zone, CASE zone WHEN 'Distress' THEN 'Grey' ELSE 'Safe' END AS target_zone,
+        CASE zone WHEN 'Distress' THEN 1.81 ELSE 2.99 END::DOUBLE - z_score AS gap,
+        total_assets, total_liabilities, working_capital, retained_earnings, ebit, revenue, market_cap
+      FROM z JOIN income_statement USING (ticker, year) JOIN balance_sheet USING (ticker, year)
+      JOIN market_data USING (ticker, year) WHERE z_score IS NOT NULL AND zone <> 'Safe'),
+m AS (SELECT *, 'working_capital' AS metric, working_capital AS current_value, gap * total_assets / 1.2::DOUBLE AS rise FROM w
+      UNION ALL SELECT *, 'retained_earnings', retained_earnings, gap * total_assets / 1.4::DOUBLE FROM w
+      UNION ALL SELECT *, 'ebit', ebit, gap * total_assets / 3.3::DOUBLE FROM w
+      UNION ALL SELECT *, 'revenue', revenue, gap * total_assets FROM w
+      UNION ALL SELECT *, 'market_cap', market_cap,
+        CASE WHEN total_liabilities > 0 THEN gap * total_liabilities / 0.6::DOUBLE END FROM w),
+c AS (SELECT *, CASE WHEN current_value <> 0 THEN 100 * rise / abs(current_value) END AS change_pct FROM m)
+SELECT ticker, year, z_score, zone, target_zone, metric, current_value, current_value + rise AS needed_value, rise AS change,
+  change_pct, CAST(row_number() OVER (PARTITION BY ticker ORDER BY change_pct NULLS LAST, metric) AS INTEGER) AS rank
+FROM c
+"""
+
+SECTOR_ADJUSTED_SCORES_SQL = f"""
+WITH r AS (SELECT z.*, c.sector, c.sector IS NULL OR c.sector IN {MANUFACTURING_SECTORS} AS makes,
+             6.56 * X1 + 3.26 * X2 + 6.72 * X3
+             + 1.05 * CASE WHEN total_liabilities = 0 THEN 0.0 ELSE shareholders_equity / total_liabilities END AS general
+           FROM ({ZSCORE_TABLE_SQL}) z JOIN balance_sheet USING (ticker, year) LEFT JOIN companies c USING (ticker))
+SELECT ticker, year, sector, CASE WHEN makes THEN 'manufacturing' ELSE 'general' END AS model,
+  CASE WHEN makes THEN z_score ELSE general END AS adjusted_z,
+  CASE WHEN makes THEN zone WHEN general > 2.60 THEN 'Safe' WHEN general > 1.10 THEN 'Grey' ELSE 'Distress' END AS adjusted_zone,
+  z_score, zone
+FROM r
+"""

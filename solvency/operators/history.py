@@ -131,3 +131,32 @@ def least_cost_levels(values: np.ndarray, penalty: float) -> list[int]:
         end = int(last[end])
         starts.append(end)
     return starts[::-1]
+
+
+# DuckDB statement of the month-end scores by looking at all lines anew for each month,
+# used as a value oracle in tests.
+POINT_IN_TIME_SCORES_SQL = f"""
+WITH a AS ({ingest.ACCEPTED_SQL}),
+ends AS (SELECT CAST(last_day(m) AS DATE) AS as_of FROM (SELECT unnest(generate_series(
+  date_trunc('month', min(fetched_at)), date_trunc('month', max(fetched_at)), INTERVAL 1 MONTH)) AS m FROM a)),
+f AS (SELECT as_of, ticker, statement, line_item, period_end, {ingest.sql_parse('value')} AS value
+      FROM ends JOIN a ON fetched_at < as_of + INTERVAL 1 DAY
+      QUALIFY row_number() OVER (PARTITION BY as_of, ticker, statement, line_item, period_end
+                                 ORDER BY fetched_at DESC, line_id DESC) = 1),
+v AS (SELECT as_of, ticker, period_end, {ingest.PANEL_VALUES_SQL}
+      FROM f GROUP BY as_of, ticker, period_end HAVING bool_or(statement = 'income')
+      QUALIFY row_number() OVER (PARTITION BY as_of, ticker, year(period_end) ORDER BY period_end DESC) = 1),
+q AS (SELECT as_of, ticker, CASE WHEN isnan(market_cap) THEN 0.0 ELSE market_cap END AS market_cap
+      FROM ends JOIN quotes ON received_at < as_of + INTERVAL 1 DAY
+      QUALIFY row_number() OVER (PARTITION BY as_of, ticker ORDER BY quoted_at DESC, quote_id DESC) = 1),
+y AS (SELECT v.*, coalesce(q.market_cap, 0.0) AS market_cap FROM v LEFT JOIN q USING (as_of, ticker) WHERE total_assets > 0
+      QUALIFY period_end = max(period_end) OVER (PARTITION BY as_of, ticker)),
+z AS (SELECT *, 1.2::DOUBLE * ((current_assets - current_liabilities) / total_assets) + 1.4::DOUBLE * (retained_earnings / total_assets)
+        + 3.3::DOUBLE * (ebit / total_assets)
+        + 0.6::DOUBLE * CASE WHEN total_liabilities = 0 THEN 0.0 ELSE market_cap / total_liabilities END
+        + revenue / total_assets AS z_score FROM y)
+SELECT as_of, ticker, CAST(year(period_end) AS INTEGER) AS year, market_cap, z_score,
+  CASE WHEN isnan(z_score) THEN 'Distress' WHEN z_score > 2.99::DOUBLE THEN 'Safe'
+       WHEN z_score > 1.81::DOUBLE THEN 'Grey' ELSE 'Distress' END AS zone
+FROM z
+"""

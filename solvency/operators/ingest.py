@@ -301,12 +301,12 @@ def _sql_trim(col: str) -> str:
     return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
 
 
-def _sql_readable(col: str) -> str:
+def sql_readable(col: str) -> str:
     t = _sql_trim(col)
     return f"(regexp_matches({t}, '{DECIMAL_PATTERN}') OR regexp_matches({t}, '{INFINITY_PATTERN}'))"
 
 
-def _sql_parse(col: str) -> str:
+def sql_parse(col: str) -> str:
     t = _sql_trim(col)
     return (
         f"CASE WHEN regexp_matches({t}, '{DECIMAL_PATTERN}') THEN TRY_CAST({t} AS DOUBLE) "
@@ -328,6 +328,13 @@ SELECT line_id, batch_id, ticker, statement, line_item, period_end, value, fetch
 FROM c WHERE reason IS NOT NULL
 """
 
+# Matrix cells in the form of landed lines.
+MATRIX_LINES_SQL = """
+SELECT row_id * 100000 + i AS line_id, matrix_id AS batch_id, ticker, statement, line_item,
+  period_ends[i] AS period_end, CAST(cells[i] AS VARCHAR) AS value, fetched_at
+FROM statement_matrices, unnest(range(1, len(period_ends) + 1)) AS places(i)
+"""
+
 ACCEPTED_SQL = f"""
 SELECT line_id, batch_id, ticker, statement, line_item, CAST(period_end AS DATE) AS period_end,
   value, fetched_at
@@ -346,7 +353,7 @@ FROM r WHERE rn = 1
 
 STATEMENT_FACTS_SQL = f"""
 WITH f AS ({CURRENT_FACTS_SQL})
-SELECT ticker, statement, line_item, period_end, {_sql_parse('value_text')} AS value,
+SELECT ticker, statement, line_item, period_end, {sql_parse('value_text')} AS value,
   line_id, fetched_at, deliveries
 FROM f
 """
@@ -354,7 +361,7 @@ FROM f
 RESTATED_FACTS_SQL = f"""
 WITH a AS ({ACCEPTED_SQL}),
 d AS (SELECT DISTINCT ticker, statement, line_item, period_end, line_id, fetched_at,
-        {_sql_parse('value')} AS parsed FROM a),
+        {sql_parse('value')} AS parsed FROM a),
 r AS (SELECT *,
         first_value(parsed) OVER (PARTITION BY ticker, statement, line_item, period_end
                                   ORDER BY fetched_at, line_id) AS first_value,
@@ -371,13 +378,13 @@ SELECT ticker, statement, line_item, period_end, first_value, parsed AS current_
 FROM r WHERE rn = 1 AND distinct_values >= 2
 """
 
-_CORE_PAIRS_SQL = ", ".join(f"('{lab.statement}', '{lab.line_item}')" for lab in CORE_LABELS)
+CORE_PAIRS_SQL = ", ".join(f"('{lab.statement}', '{lab.line_item}')" for lab in CORE_LABELS)
 
 LABEL_CATALOG_SQL = f"""
 WITH f AS ({STATEMENT_FACTS_SQL})
 SELECT statement, line_item, count(DISTINCT ticker) AS companies, count(*) AS facts,
   count(DISTINCT period_end) AS periods, min(period_end) AS min_period, max(period_end) AS max_period,
-  (statement, line_item) IN ({_CORE_PAIRS_SQL}) AS is_core
+  (statement, line_item) IN ({CORE_PAIRS_SQL}) AS is_core
 FROM f GROUP BY statement, line_item
 """
 
@@ -397,7 +404,7 @@ SELECT ticker, CAST(year(period_end) AS INTEGER) AS year, count(*) AS periods,
 FROM p GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
-_CORE_TABLE_SQL = " UNION ALL ".join(
+CORE_TABLE_SQL = " UNION ALL ".join(
     f"SELECT '{lab.statement}' AS statement, '{lab.line_item}' AS line_item, '{lab.column}' AS col, {i} AS pos"
     for i, lab in enumerate(CORE_LABELS)
 )
@@ -405,14 +412,14 @@ _CORE_TABLE_SQL = " UNION ALL ".join(
 MISSING_ITEMS_REPORT_SQL = f"""
 WITH f AS ({CURRENT_FACTS_SQL}),
 p AS (SELECT DISTINCT ticker, period_end FROM f WHERE statement = 'income'),
-k AS ({_CORE_TABLE_SQL}),
+k AS ({CORE_TABLE_SQL}),
 g AS (SELECT p.ticker, p.period_end, k.statement, k.line_item, f.value_text, f.ticker IS NOT NULL AS found
       FROM p CROSS JOIN k
       LEFT JOIN f ON f.ticker = p.ticker AND f.period_end = p.period_end
         AND f.statement = k.statement AND f.line_item = k.line_item)
 SELECT ticker, period_end, statement, line_item,
   CASE WHEN NOT found THEN 'absent' ELSE 'unreadable' END AS status
-FROM g WHERE NOT found OR NOT coalesce({_sql_readable('value_text')}, false)
+FROM g WHERE NOT found OR NOT coalesce({sql_readable('value_text')}, false)
 """
 
 LATEST_QUOTES_SQL = """
@@ -423,7 +430,7 @@ SELECT ticker, quote_id, quoted_at,
 FROM r WHERE rn = 1
 """
 
-_PANEL_VALUES_SQL = ",\n  ".join(
+PANEL_VALUES_SQL = ",\n  ".join(
     f"coalesce(max(CASE WHEN statement = '{lab.statement}' AND line_item = '{lab.line_item}' THEN value END), 0.0)"
     f" AS {lab.column}"
     for lab in CORE_LABELS
@@ -433,7 +440,7 @@ STATEMENT_PANEL_SQL = f"""
 WITH f AS ({STATEMENT_FACTS_SQL}),
 p AS (SELECT DISTINCT ticker, period_end FROM f WHERE statement = 'income'),
 v AS (SELECT p.ticker, p.period_end,
-  {_PANEL_VALUES_SQL}
+  {PANEL_VALUES_SQL}
   FROM p LEFT JOIN f ON f.ticker = p.ticker AND f.period_end = p.period_end
   GROUP BY p.ticker, p.period_end),
 y AS (SELECT *, CAST(year(period_end) AS INTEGER) AS year,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvency.config import CORE_LABELS
+from solvency.operators.ingest import CORE_TABLE_SQL, STATEMENT_FACTS_SQL
 
 
 def simplified(label: Column) -> Column:
@@ -53,3 +54,20 @@ def label_matches(facts: DataFrame) -> DataFrame:
         matches.select("ticker", "statement", "line_item", "core.*", F.array_contains("present", F.col("core.core_label")).alias("covered"))
         .groupBy(*key, "ticker").agg(F.count("covered").alias("facts"), F.count(F.when(~F.col("covered"), 1)).alias("gaps"))
         .groupBy(*key).agg(F.count("ticker").alias("companies"), F.sum("facts").alias("facts"), F.sum("gaps").alias("gaps")))
+
+
+# DuckDB statement of the same result, used as a value oracle in tests.
+LABEL_MATCHES_SQL = f"""
+WITH f AS ({STATEMENT_FACTS_SQL}),
+k AS (SELECT statement, line_item AS core_label, regexp_replace(lower(line_item), '[^a-z0-9]', '', 'g') AS core
+      FROM ({CORE_TABLE_SQL})),
+l AS (SELECT DISTINCT statement, line_item, regexp_replace(lower(line_item), '[^\\p{{L}}\\p{{Nd}}]', '', 'g') AS plain
+      FROM f WHERE (statement, line_item) NOT IN (SELECT (statement, core_label) FROM k)),
+m AS (SELECT statement, line_item, core_label, levenshtein(plain, core) AS distance FROM l JOIN k USING (statement)
+      WHERE 10 * levenshtein(plain, core) <= length(core))
+SELECT m.statement, m.line_item, m.core_label, CAST(m.distance AS INTEGER) AS distance,
+  count(DISTINCT f.ticker) AS companies, count(*) AS facts, count(*) FILTER (c.ticker IS NULL) AS gaps
+FROM m JOIN f ON f.statement = m.statement AND f.line_item = m.line_item
+LEFT JOIN f c ON c.ticker = f.ticker AND c.period_end = f.period_end AND c.statement = f.statement AND c.line_item = m.core_label
+GROUP BY ALL
+"""

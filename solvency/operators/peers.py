@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvency.operators.altman import latest_per_ticker
+from solvency.operators.composite import EXTENDED_METRICS_SQL
 from solvency.operators.ranking import rank_within
 from solvency.sources.tables import checkpoint_root
 
@@ -64,3 +65,15 @@ def closest_peers(points: DataFrame, count: int = 5) -> DataFrame:
         if asking.isEmpty():
             return reduce(DataFrame.union, done)
         side *= 2
+
+
+# DuckDB statement of the same result by comparing all pairs, used as a value oracle in tests.
+_PLACES_SQL = ", ".join(f"(rank() OVER (ORDER BY {r}) - 1) / count(*) OVER () AS {r}" for r in RATIOS)
+_SQUARES_SQL = " + ".join(f"(a.{r} - b.{r}) ** 2" for r in RATIOS)
+CLOSEST_PEERS_SQL = f"""
+WITH m AS (SELECT * FROM ({EXTENDED_METRICS_SQL}) QUALIFY year = max(year) OVER (PARTITION BY ticker)),
+p AS (SELECT ticker, {_PLACES_SQL} FROM m),
+d AS (SELECT a.ticker, b.ticker AS peer, sqrt({_SQUARES_SQL}) AS distance FROM p a JOIN p b ON a.ticker <> b.ticker)
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY distance, peer) AS INTEGER) AS rank, peer, distance
+FROM d QUALIFY rank <= 5
+"""

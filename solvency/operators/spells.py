@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from solvency.operators.altman import ZSCORE_TABLE_SQL
+
 
 def _by_year() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("year")
@@ -62,3 +64,36 @@ def event_survival(z: DataFrame, events: DataFrame, last_year: int) -> DataFrame
     return kept.select(
         "zone", F.col("years").alias("years_since_entry"), "at_risk", "events",
         F.product("kept").over(by_zone.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("survival"))
+
+
+# DuckDB statements of the same results, used as value oracles in tests.
+DISTRESS_SPELLS_SQL = f"""
+WITH z AS (SELECT * FROM ({ZSCORE_TABLE_SQL}) WHERE z_score IS NOT NULL),
+d AS (SELECT * FROM z WHERE zone = 'Distress'),
+starts AS (SELECT ticker, year FROM d WHERE (ticker, year - 1) NOT IN (SELECT (ticker, year) FROM d)),
+ends AS (SELECT ticker, year FROM d WHERE (ticker, year + 1) NOT IN (SELECT (ticker, year) FROM d)),
+s AS (SELECT a.ticker, a.year AS start_year, min(b.year) AS end_year
+      FROM starts a JOIN ends b ON a.ticker = b.ticker AND b.year >= a.year GROUP BY a.ticker, a.year),
+e AS (SELECT DISTINCT ticker, event_date, event_type FROM credit_events)
+SELECT ticker, start_year, end_year, end_year - start_year + 1 AS years,
+  (SELECT min(z_score) FROM d WHERE d.ticker = s.ticker AND d.year BETWEEN start_year AND end_year) AS lowest_z,
+  (SELECT count(*) FROM e WHERE e.ticker = s.ticker AND year(event_date) BETWEEN start_year AND end_year) AS events,
+  (SELECT min(event_date) FROM e WHERE e.ticker = s.ticker AND year(event_date) BETWEEN start_year AND end_year) AS first_event,
+  (SELECT min(zone) FROM z WHERE z.ticker = s.ticker AND z.year = end_year + 1) AS next_zone
+FROM s
+"""
+
+# With 2026 as the last observed year.
+EVENT_SURVIVAL_SQL = f"""
+WITH z AS (SELECT *, lag(zone) OVER (PARTITION BY ticker ORDER BY year) AS before
+           FROM ({ZSCORE_TABLE_SQL}) WHERE z_score IS NOT NULL),
+n AS (SELECT zone, year, (SELECT min(year(event_date)) FROM credit_events c
+                          WHERE c.ticker = z.ticker AND year(event_date) > z.year AND year(event_date) <= 2026) AS event_year
+      FROM z WHERE before IS NULL OR before <> zone),
+r AS (SELECT zone, t, count(*) AS at_risk, count(*) FILTER (event_year = year + t) AS events
+      FROM n, range(1, 100) AS later(t)
+      WHERE year + t <= 2026 AND (event_year IS NULL OR event_year >= year + t) GROUP BY zone, t)
+SELECT zone, CAST(t AS INTEGER) AS years_since_entry, at_risk, events,
+  product(1 - events / at_risk) OVER (PARTITION BY zone ORDER BY t) AS survival
+FROM r
+"""

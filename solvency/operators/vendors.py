@@ -58,3 +58,35 @@ def pooled_matrix(*vendors: DataFrame) -> DataFrame:
                 f"{lab.column}.fetched_at", F.lit(-place).alias("preference"), f"{lab.column}.value"))
             for lab in CORE_LABELS}))
     return ingest.merge_period_matrices(*matrices)
+
+
+# DuckDB statements of the same results, used as value oracles in tests.
+_BOTH_VENDORS_SQL = f"""
+a AS (SELECT *, 0 AS vendor FROM ({ingest.CURRENT_FACTS_SQL})),
+b AS (WITH statement_lines AS ({ingest.MATRIX_LINES_SQL}) SELECT *, 1 AS vendor FROM ({ingest.CURRENT_FACTS_SQL})),
+v AS (SELECT *, coalesce({ingest.sql_readable('value_text')}, false) AS readable FROM (FROM a UNION ALL FROM b))
+"""
+
+VENDOR_RECONCILIATION_SQL = f"""
+WITH {_BOTH_VENDORS_SQL},
+r AS (SELECT ticker, statement, line_item, strftime(period_end, '%Y-%m') AS period_month, vendor,
+        arg_max({ingest.sql_parse('value_text')}, period_end) AS value
+      FROM v WHERE readable AND (statement, line_item) IN ({ingest.CORE_PAIRS_SQL}) GROUP BY ALL),
+p AS (SELECT ticker, statement, line_item, period_month,
+        max(value) FILTER (vendor = 0) AS line_value, max(value) FILTER (vendor = 1) AS matrix_value
+      FROM r GROUP BY ALL)
+SELECT *, CASE WHEN line_value = matrix_value THEN 0.0 ELSE matrix_value - line_value END AS difference,
+  CASE WHEN matrix_value IS NULL THEN 'lines_only' WHEN line_value IS NULL THEN 'matrix_only'
+       WHEN line_value = matrix_value THEN 'equal' ELSE 'different' END AS status
+FROM p WHERE ticker IN (SELECT ticker FROM r WHERE vendor = 0) AND ticker IN (SELECT ticker FROM r WHERE vendor = 1)
+"""
+
+# Both vendors' facts in the form of landed lines, one per fact.
+POOLED_LINES_SQL = f"""
+WITH {_BOTH_VENDORS_SQL}
+SELECT row_number() OVER () AS line_id, 0 AS batch_id, ticker, statement, line_item,
+  CAST(period_end AS VARCHAR) AS period_end, CASE WHEN readable THEN value_text END AS value, fetched_at
+FROM v
+QUALIFY row_number() OVER (PARTITION BY ticker, statement, line_item, period_end
+                           ORDER BY readable DESC, fetched_at DESC, vendor) = 1
+"""

@@ -196,16 +196,37 @@ SELECT ticker, year, z_score, zone, previous_year, change FROM t WHERE trend = '
 """
 
 
+def _restatement_impact_sql() -> str:
+    from solvency.config import AS_CODED
+    from solvency.operators.composite import composite_sql
+    from solvency.schemas import BASE_TABLE_COLUMNS
+
+    after = ("r_income_statement", "r_balance_sheet", "market_data")
+    changed = " UNION ".join(
+        f"SELECT ticker, year FROM (((FROM {n}) EXCEPT (FROM r_{n})) UNION ALL ((FROM r_{n}) EXCEPT (FROM {n})))"
+        for n in BASE_TABLE_COLUMNS if n != "market_data")
+    return f"""{_refreshed_sql()},
+o AS ({altman.zscore_table_sql()}), n AS ({altman.zscore_table_sql(*after)}),
+oc AS ({composite_sql(AS_CODED)}),
+nc AS ({composite_sql(AS_CODED, "r_income_statement", "r_balance_sheet", "r_cash_flow", "market_data")}),
+changed AS ({changed})
+SELECT ticker, year, (ticker, year) IN (SELECT (ticker, year) FROM changed) AS restated,
+  o.z_score AS old_z, n.z_score AS new_z, n.z_score - o.z_score AS z_change,
+  oc.composite_score AS old_composite, nc.composite_score AS new_composite,
+  nc.composite_score - oc.composite_score AS composite_change
+FROM o FULL JOIN n USING (ticker, year) LEFT JOIN oc USING (ticker, year) LEFT JOIN nc USING (ticker, year)
+"""
+
+
 # DuckDB statements of the refresh queries, used as value oracles in tests.
 STATEMENT_REFRESH_SQL = _statement_refresh_sql()
-# The same statement over matrix cells in the form of landed lines.
-MATRIX_REFRESH_SQL = f"""
-WITH statement_lines AS (
-  SELECT row_id * 100000 + i AS line_id, matrix_id AS batch_id, ticker, statement, line_item,
-    period_ends[i] AS period_end, CAST(cells[i] AS VARCHAR) AS value, fetched_at
-  FROM statement_matrices, unnest(range(1, len(period_ends) + 1)) AS places(i))
+# The same statement over other statements in the form of landed lines.
+MATRIX_REFRESH_SQL = f"WITH statement_lines AS ({ingest.MATRIX_LINES_SQL}) SELECT * FROM ({STATEMENT_REFRESH_SQL})"
+TWO_VENDOR_REFRESH_SQL = f"""
+WITH pooled AS MATERIALIZED ({vendors.POOLED_LINES_SQL}), statement_lines AS (FROM pooled)
 SELECT * FROM ({STATEMENT_REFRESH_SQL})
 """
 ZONE_REVISIONS_SQL = _zone_revisions_sql()
 SCORING_RUN_SQL = _scoring_run_sql()
 DECLINE_ALERTS_SQL = _decline_alerts_sql()
+RESTATEMENT_IMPACT_SQL = _restatement_impact_sql()

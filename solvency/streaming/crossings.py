@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solvency.config import DEFAULT_ALTMAN, AltmanModel
-from solvency.operators.altman import latest_per_ticker, scorable_panel, with_zscore
+from solvency.operators.altman import ZSCORE_TABLE_SQL, latest_per_ticker, scorable_panel, with_zscore
 from solvency.schemas import QUOTES, SCORED_QUOTES
 from solvency.sources.tables import new_run_dir, read_or_empty, read_tables, table_path
 from solvency.streaming.refresh import read_stream
@@ -53,3 +53,17 @@ def market_zone_crossings(spark: SparkSession, tables_dir: str, work_dir: str |
         .trigger(availableNow=True).start().awaitTermination()
     )
     return zone_crossings(read_or_empty(spark, work, "scored_quotes"))
+
+
+# DuckDB statement of the same result, used as a value oracle in tests.
+MARKET_ZONE_CROSSINGS_SQL = f"""
+WITH z AS (SELECT ticker, total_liabilities, 1.2::DOUBLE * X1 + 1.4::DOUBLE * X2 + 3.3::DOUBLE * X3 AS before_x4, X5
+           FROM ({ZSCORE_TABLE_SQL}) JOIN balance_sheet USING (ticker, year)
+           QUALIFY year = max(year) OVER (PARTITION BY ticker)),
+s AS (SELECT quote_id, ticker, quoted_at, market_cap, before_x4
+        + 0.6::DOUBLE * CASE WHEN total_liabilities = 0 THEN 0.0 ELSE market_cap / total_liabilities END + X5 AS z_score
+      FROM quotes JOIN z USING (ticker) WHERE market_cap > 0 AND isfinite(market_cap)),
+g AS (SELECT *, CASE WHEN z_score > 2.99::DOUBLE THEN 'Safe' WHEN z_score > 1.81::DOUBLE THEN 'Grey' ELSE 'Distress' END AS to_zone FROM s),
+f AS (SELECT *, lag(to_zone) OVER (PARTITION BY ticker ORDER BY quoted_at, quote_id) AS from_zone FROM g)
+SELECT quote_id, ticker, quoted_at, market_cap, z_score, from_zone, to_zone FROM f WHERE from_zone <> to_zone
+"""

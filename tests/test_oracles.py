@@ -9,8 +9,9 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_frames_match, duck
-from solvency.operators import altman, composite, events, ingest, portfolio
+from solvency.operators import altman, composite, events, history, ingest, labels, peers, portfolio, spells, vendors
 from solvency.plans import jobs, pipeline, refresh
+from solvency.streaming import crossings
 
 # (name, job, statement, key, ordered)
 CASES = [
@@ -58,6 +59,18 @@ CASES = [
     ("calibration_table", jobs.calibration_table, events.CALIBRATION_TABLE_SQL, ["decile"], False),
     ("event_warnings", jobs.event_warnings, events.EVENT_WARNINGS_SQL,
      ["ticker", "event_date", "event_type"], False),
+    ("distress_spells", jobs.distress_spells, spells.DISTRESS_SPELLS_SQL, ["ticker", "start_year"], False),
+    ("event_survival", jobs.event_survival, spells.EVENT_SURVIVAL_SQL, ["zone", "years_since_entry"], False),
+    ("label_matches", jobs.label_matches, labels.LABEL_MATCHES_SQL, ["statement", "line_item", "core_label"], False),
+    ("vendor_reconciliation", jobs.vendor_reconciliation, vendors.VENDOR_RECONCILIATION_SQL,
+     ["ticker", "statement", "line_item", "period_month"], False),
+    ("two_vendor_refresh", refresh.two_vendor_refresh, refresh.TWO_VENDOR_REFRESH_SQL, ["ticker", "year"], False),
+    ("restatement_impact", refresh.restatement_impact, refresh.RESTATEMENT_IMPACT_SQL, ["ticker", "year"], False),
+    ("peer_companies", jobs.peer_companies, peers.CLOSEST_PEERS_SQL, ["ticker", "rank"], False),
+    ("zone_upgrade_targets", jobs.zone_upgrade_targets, altman.ZONE_UPGRADE_TARGETS_SQL, ["ticker", "metric"], False),
+    ("sector_adjusted_scores", jobs.sector_adjusted_scores, altman.SECTOR_ADJUSTED_SCORES_SQL, ["ticker", "year"], False),
+    ("point_in_time_scores", jobs.point_in_time_scores, history.POINT_IN_TIME_SCORES_SQL, ["as_of", "ticker"], False),
+    ("market_zone_crossings", crossings.market_zone_crossings, crossings.MARKET_ZONE_CROSSINGS_SQL, ["quote_id"], False),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), f))]
