@@ -42,26 +42,39 @@ def dependent_draws(generator: np.random.Generator, n: int, factor: tuple, freed
     return normals * np.sqrt((freedom - 2) / generator.chisquare(freedom, n))
 
 
-def simulate_pair(row, n: int, seed: int, coefficients=DEFAULT_COEFFICIENTS, dependence: tuple | None = None) -> dict:
-    """Draw ``n`` shocks for one pair and re-score the company under each.
+def pair_draws(row, n: int, seed: int, dependence: tuple | None = None) -> np.ndarray:
+    """Three rows of ``n`` draws of unit variance for one pair.
 
-    Shocks are independent and normal, or as ``dependence`` (the arguments of
+    They are independent and normal, or as ``dependence`` (the arguments of
     ``dependent_draws``) says.
+    """
+    generator = pair_generator(seed, row.ticker, row.scenario)
+    return dependent_draws(generator, n, *dependence) if dependence else generator.standard_normal((3, n))
+
+
+def shocks(row, normals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Revenue, cost and asset shocks under the scenario's means and deviations."""
+    return (row.revenue_mean + row.revenue_std * normals[0], row.cost_mean + row.cost_std * normals[1],
+            row.asset_mean + row.asset_std * normals[2])
+
+
+def stressed_scores(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS) -> np.ndarray:
+    """The company's Z-score under each draw.
 
     ``row`` carries the company's figures, its unshocked ``x4`` ratio (NaN when
-    market cap is missing) and the scenario's means and deviations.
+    market cap is missing) and the scenario's means and deviations. All terms over
+    assets share one division; ``stressed_figures`` gives the figures behind a score.
     """
-    generator = pair_generator(seed, row.ticker, row.scenario)
-    draws = dependent_draws(generator, n, *dependence) if dependence else generator.standard_normal((3, n))
-    return stressed_figures(row, draws, coefficients)
+    k1, k2, k3, k4, k5 = coefficients
+    r, c, a = shocks(row, normals)
+    moving = k1 * row.working_capital + k5 * row.revenue + k3 * row.ebit * (1.0 - c)
+    return _safe_ratio(moving * (1.0 + r) + k2 * row.retained_earnings, row.total_assets * (1.0 + a)) + k4 * row.x4
 
 
 def stressed_figures(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS) -> dict:
-    """Re-score the company under shocks made from three rows of draws of unit variance."""
+    """The shocks, the company's figures under them and the Z-scores these give."""
     n = normals.shape[1]
-    r = row.revenue_mean + row.revenue_std * normals[0]
-    c = row.cost_mean + row.cost_std * normals[1]
-    a = row.asset_mean + row.asset_std * normals[2]
+    r, c, a = shocks(row, normals)
     revenue = row.revenue * (1.0 + r)
     ebit = row.ebit * (1.0 + r) * (1.0 - c)
     assets = row.total_assets * (1.0 + a)
@@ -90,7 +103,7 @@ def quantile_batches(batches, n: int, seed: int, levels: tuple, keep: tuple = ()
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            z = simulate_pair(row, n, seed, coefficients, dependence)["stressed_z"]
+            z = stressed_scores(row, pair_draws(row, n, seed, dependence), coefficients)
             if np.isnan(z).any():
                 stats = [None] * (len(levels) + 2)
             else:
@@ -105,7 +118,7 @@ def draw_batches(batches, n: int, seed: int, coefficients=DEFAULT_COEFFICIENTS):
     draw_id = np.arange(n, dtype=np.int32)
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            sim = simulate_pair(row, n, seed, coefficients)
+            sim = stressed_figures(row, pair_draws(row, n, seed), coefficients)
             yield pd.DataFrame({"ticker": row.ticker, "scenario": row.scenario, "draw_id": draw_id, **sim})
 
 
@@ -119,7 +132,7 @@ def histogram_batches(batches, n: int, seed: int, bins: int, coefficients=DEFAUL
     numbers = np.arange(1, bins + 1, dtype=np.int32)
     for pdf in batches:
         for row in pdf.itertuples(index=False):
-            z = simulate_pair(row, n, seed, coefficients)["stressed_z"]
+            z = stressed_scores(row, pair_draws(row, n, seed), coefficients)
             if not np.isfinite(z).all():
                 continue
             ends = float(z.min()), float(z.max())
@@ -152,7 +165,7 @@ def joint_distress_batches(batches, n: int, seed: int, threshold: float, coeffic
                 # No ticker in the key: every task draws the same shocks.
                 scenario, normals = row.scenario, pair_generator(seed, "", row.scenario).standard_normal((3, n))
                 hits, companies, before = np.zeros(n, np.int64), 0, 0
-            hits += stressed_figures(row, normals, coefficients)["stressed_z"] <= threshold
+            hits += stressed_scores(row, normals, coefficients) <= threshold
             companies += 1
             before += int(row.baseline_z <= threshold)
     if companies:

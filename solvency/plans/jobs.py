@@ -345,7 +345,9 @@ def event_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calibrated_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.calibrated_ranking(scored_companies(spark, tables_dir), _events(spark, tables_dir))
+    # The fit and the ranking both read the scores, so they are written first.
+    scored = write_and_reload(scored_companies(spark, tables_dir), new_run_dir(spark, "calibrated_ranking"), "composite_scores")
+    return events.calibrated_ranking(scored, _events(spark, tables_dir))
 
 
 def walk_forward_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def test_sector_quantiles_within_rank_bounds(spark, tables):
 
 def test_histogram_of_infinite_and_very_narrow_scores(monkeypatch):
     draws = {"infinite": np.array([1.0, np.inf]), "narrow": np.array([1.0, np.nextafter(1.0, 2)]), "wide": np.array([0.0, 50.0])}
-    monkeypatch.setattr(montecarlo, "simulate_pair", lambda row, n, seed, k: {"stressed_z": draws[row.ticker]})
+    monkeypatch.setattr(montecarlo, "stressed_scores", lambda row, normals, k: draws[row.ticker])
     pairs = pd.DataFrame({"ticker": list(draws), "scenario": "s"})
     found = pd.concat(montecarlo.histogram_batches([pairs], 2, 42, 50))
     assert sorted(found.ticker.unique()) == ["narrow", "wide"]
