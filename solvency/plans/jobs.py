@@ -20,6 +20,7 @@ from solvency.operators import (
     history,
     ingest,
     labels,
+    outlook,
     peers,
     portfolio,
     severity,
@@ -85,6 +86,14 @@ def zscore_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return altman.zscore_trend(z_scores(spark, tables_dir))
 
 
+def score_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.score_drivers(z_scores(spark, tables_dir))
+
+
+def zone_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.zone_outlook(z_scores(spark, tables_dir))
+
+
 def zscore_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return altman.zscore_timeline(z_scores(spark, tables_dir))
 

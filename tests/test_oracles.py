@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_frames_match, duck
-from solvency.operators import altman, composite, events, history, ingest, labels, peers, portfolio, spells, vendors
+from solvency.operators import altman, composite, events, history, ingest, labels, outlook, peers, portfolio, spells, vendors
 from solvency.plans import jobs, pipeline, refresh
 from solvency.streaming import crossings
 
@@ -66,6 +66,8 @@ CASES = [
      ["ticker", "statement", "line_item", "period_month"], False),
     ("two_vendor_refresh", refresh.two_vendor_refresh, refresh.TWO_VENDOR_REFRESH_SQL, ["ticker", "year"], False),
     ("restatement_impact", refresh.restatement_impact, refresh.RESTATEMENT_IMPACT_SQL, ["ticker", "year"], False),
+    ("score_drivers", jobs.score_drivers, outlook.SCORE_DRIVERS_SQL, ["ticker", "ratio"], False),
+    ("zone_outlook", jobs.zone_outlook, outlook.ZONE_OUTLOOK_SQL, ["zone", "years_ahead", "to_zone"], False),
     ("peer_companies", jobs.peer_companies, peers.CLOSEST_PEERS_SQL, ["ticker", "rank"], False),
     ("zone_upgrade_targets", jobs.zone_upgrade_targets, altman.ZONE_UPGRADE_TARGETS_SQL, ["ticker", "metric"], False),
     ("sector_adjusted_scores", jobs.sector_adjusted_scores, altman.SECTOR_ADJUSTED_SCORES_SQL, ["ticker", "year"], False),
