@@ -1,27 +1,33 @@
 """The companies most similar to each company by financial profile.
 
 A profile is a point in the unit cube: for each ratio, the share of companies that have
-a lower one. The cube is cut into cells along ``CELL_RATIOS``, and a company meets those
-in its own and the neighbouring cells. Whatever lies within one cell's side is among
-them, so a company whose last peer is that close is done. The few others look again
-with cells twice as wide.
+a lower one. The cube is cut into boxes of about equally many companies. The closest
+ones in a company's own box bound how far its peers can lie, and only boxes within that
+distance are searched. So the work for one company does not grow with their number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from solvency.functions import neighbours
 from solvency.operators.altman import latest_per_ticker
 from solvency.operators.composite import EXTENDED_METRICS_SQL
 from solvency.operators.ranking import rank_within
 from solvency.sources.tables import checkpoint_root
 
 RATIOS = ("net_profit_margin", "return_on_assets", "current_ratio", "fcf_margin", "asset_turnover", "debt_to_equity")
-# More ratios make smaller crowds, but three times as many cells to look into.
-CELL_RATIOS = ("net_profit_margin", "current_ratio", "asset_turnover", "debt_to_equity")
+# Companies in a box, and how many of them the sample holds that the cuts are made from.
+BOX, SAMPLED = 2048, 32
+
+# Executors need only NumPy and pandas on their path, not this package.
+cloudpickle.register_pickle_by_value(neighbours)
 
 
 def profiles(metrics: DataFrame) -> DataFrame:
@@ -33,38 +39,52 @@ def profiles(metrics: DataFrame) -> DataFrame:
     return ranked.groupBy("ticker").agg(*[F.max(F.when(F.col("ratio") == r, share)).alias(r) for r in RATIOS])
 
 
-def _closest(asking: DataFrame, points: DataFrame, side: float, count: int) -> DataFrame:
-    """The ``count`` closest points in the cells round each company that asks."""
-    cells = [f"cell_{r}" for r in CELL_RATIOS]
-    own = {c: F.floor(F.col(r) / side).cast("int") for c, r in zip(cells, CELL_RATIOS, strict=True)}
-    others = points.select(F.col("ticker").alias("peer"), *[F.col(r).alias(f"peer_{r}") for r in RATIOS], *[x.alias(c) for c, x in own.items()])
-    asked = asking
-    for name, cell in own.items():
-        # A cell as wide as the cube has no neighbours.
-        asked = asked.withColumn(name, F.explode(F.sequence(cell - 1, cell + 1)) if side < 1 else cell)
-    squares = reduce(lambda a, b: a + b, [(F.col(r) - F.col(f"peer_{r}")) * (F.col(r) - F.col(f"peer_{r}")) for r in RATIOS])
-    pairs = asked.join(others, cells).where("ticker <> peer").select("ticker", "peer", F.sqrt(squares).alias("distance"))
-    order = Window.partitionBy("ticker").orderBy("distance", "peer")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("ticker", "rank", "peer", "distance")
+def _points(rows: pd.DataFrame) -> np.ndarray:
+    return rows[list(RATIOS)].to_numpy(np.float64)
 
 
 def closest_peers(points: DataFrame, count: int = 5) -> DataFrame:
     """``(ticker, rank, peer, distance)``: every company's ``count`` closest others, or all if there are fewer."""
-    checkpoint_root(points.sparkSession)
-    points = points.checkpoint()
-    # The distance within which evenly spread points would find enough others.
-    side = (count / max(count, points.count())) ** (1 / len(RATIOS))
-    asking, done = points, []
-    while True:
-        found = _closest(asking, points, side, count).checkpoint()
-        if side >= 1:
-            return reduce(DataFrame.union, [*done, found])
-        settled = found.where((F.col("rank") == count) & (F.col("distance") <= side)).select("ticker")
-        done.append(found.join(settled, "ticker", "left_semi"))
-        asking = asking.join(settled, "ticker", "left_anti").checkpoint()
-        if asking.isEmpty():
-            return reduce(DataFrame.union, done)
-        side *= 2
+    spark = points.sparkSession
+    checkpoint_root(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Companies with one and the same profile ask once, by the name of the first. Only the first
+    # few of them can be anyone's peers; one more than asked for, as a company is not its own peer.
+    number = count + 1
+    points = points.where("ticker IS NOT NULL").checkpoint()
+    members = points.join(points.groupBy(*RATIOS).agg(F.min("ticker").alias("place")), list(RATIOS)).checkpoint()
+    first = Window.partitionBy("place").orderBy("ticker")
+    offered = members.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= number).drop("_n")
+    # The cuts decide how evenly work is spread, not what is found.
+    sample = offered.select(*RATIOS).sample(SAMPLED / BOX, seed=1).toPandas()
+    tree = neighbours.cut_into_boxes(_points(sample), SAMPLED)
+    fields = ", ".join(f"{r} double" for r in RATIOS)
+
+    def boxed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(box=neighbours.boxes_of(tree, _points(rows)))
+
+    def searches(rows: pd.DataFrame) -> pd.DataFrame:
+        asking = rows[rows.ticker == rows.place]
+        asked = _points(asking)
+        radius = neighbours.reach(asked, _points(rows), number)
+        which, boxes = neighbours.boxes_within(tree, asked, radius)
+        return asking[["place", *RATIOS]].assign(radius=radius).iloc[which].assign(box=boxes)
+
+    def found(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("ticker")
+        which, peers, distance = neighbours.nearest(_points(asking), asking.radius.to_numpy(), _points(rows), number)
+        return pd.DataFrame({"place": asking.place.to_numpy()[which], "peer": rows.ticker.to_numpy()[peers], "distance": distance})
+
+    # Explicit partition counts, as adaptive execution would merge these small inputs into a few tasks.
+    boxes = offered.mapInPandas(boxed, f"{offered.schema.toDDL()}, box int").checkpoint()
+    asking = boxes.repartition(partitions, "box").groupBy("box").applyInPandas(searches, f"place string, {fields}, radius double, box int")
+    near = asking.repartition(partitions, "box").groupBy("box").cogroup(boxes.repartition(partitions, "box").groupBy("box")).applyInPandas(
+        found, "place string, peer string, distance double")
+    closest = near.groupBy("place").agg(F.slice(F.array_sort(F.collect_list(F.struct("distance", "peer"))), 1, number).alias("near"))
+    others = F.slice(F.filter("near", lambda x: x.peer != F.col("ticker")), 1, count)
+    return members.select("ticker", "place").join(closest, "place").select("ticker", F.posexplode(others).alias("rank", "found")).select(
+        "ticker", (F.col("rank") + 1).alias("rank"), "found.peer", "found.distance")
 
 
 # DuckDB statement of the same result by comparing all pairs, used as a value oracle in tests.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from solvency.functions import neighbours
 from solvency.operators import peers, portfolio
 
 
@@ -31,6 +32,37 @@ def test_closest_peers_equal_comparing_all(spark, companies):
         assert [d for _, _, d in own] == pytest.approx([distance[int(p[1:])] for _, p, _ in own])
 
 
+def test_peers_among_very_many_companies_with_one_profile(spark):
+    # Comparing all 30,000 with each other would take 900 million pairs.
+    profile = "ticker string, " + ", ".join(f"{r} double" for r in peers.RATIOS)
+    rows = [(f"T{i:05d}", *[0.25] * 6) for i in range(30_000)] + [("Z", *[0.75] * 6)]
+    found = peers.closest_peers(spark.createDataFrame(rows, profile)).persist()
+    assert found.count() == 5 * len(rows)
+    near = {t: [r.peer for r in found.where(f"ticker = '{t}'").orderBy("rank").collect()] for t in ("T00002", "T29999", "Z")}
+    assert near["T00002"] == ["T00000", "T00001", "T00003", "T00004", "T00005"]
+    assert near["T29999"] == near["Z"] == ["T00000", "T00001", "T00002", "T00003", "T00004"]
+    assert found.where("distance > 0").select("ticker").distinct().count() == 1
+
+
+def test_boxes_hold_all_near_points_and_are_few():
+    shares = []
+    for number in (20_000, 80_000):
+        points = np.random.default_rng(number).random((number, 3))
+        tree = neighbours.cut_into_boxes(points[::10], 50)
+        boxes = neighbours.boxes_of(tree, points)
+        assert np.bincount(boxes).max() < 1_000
+        asked, radius = points[:300], np.full(300, (20 / number) ** (1 / 3))
+        which, reached = neighbours.boxes_within(tree, asked, radius)
+        pairs = set(zip(which.tolist(), reached.tolist(), strict=True))
+        assert len(pairs) == len(which)
+        for i in range(300):
+            near = np.sqrt(((points - asked[i]) ** 2).sum(axis=1)) <= radius[i]
+            assert {(i, b) for b in boxes[near].tolist()} <= pairs
+        shares.append(len(pairs) / 300)
+    # Four times the points: each still looks into about as many boxes.
+    assert shares[1] < 1.3 * shares[0] < 10
+
+
 def test_quantiles_of_any_years_from_sketches(spark):
     rng = np.random.default_rng(2)
     rows = [(f"T{i}", int(y), float(z)) for i, (y, z) in enumerate(zip(rng.integers(2015, 2025, 30_000), rng.normal(2, 3, 30_000), strict=True))]
