@@ -92,6 +92,21 @@ def stressed_figures(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS
     }
 
 
+def percentiles(ordered: np.ndarray, levels: tuple) -> list[float]:
+    """Linearly interpolated percentiles of sorted values, the same as NumPy's to the last bit.
+
+    Sorting 10,000 values once takes a fraction of the time that NumPy needs to part them at
+    every level.
+    """
+    out = []
+    for level in levels:
+        at = (len(ordered) - 1) * (100.0 * level / 100)
+        low = int(at)
+        a, b, share = float(ordered[low]), float(ordered[min(low + 1, len(ordered) - 1)]), at - low
+        out.append(a + (b - a) * share if share < 0.5 else b - (b - a) * (1 - share))
+    return out
+
+
 def quantile_batches(batches, n: int, seed: int, levels: tuple, keep: tuple = (),
                      coefficients=DEFAULT_COEFFICIENTS, dependence: tuple | None = None):
     """Per pair: linearly interpolated percentiles of stressed Z, plus min and max.
@@ -99,15 +114,16 @@ def quantile_batches(batches, n: int, seed: int, levels: tuple, keep: tuple = ()
     Columns named in ``keep`` pass through from the pair's row. A pair with
     undefined scores (no market cap) gets null statistics.
     """
-    percents = [100.0 * lv for lv in levels]
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
             z = stressed_scores(row, pair_draws(row, n, seed, dependence), coefficients)
-            if np.isnan(z).any():
+            z.sort()
+            # Undefined scores sort last.
+            if np.isnan(z[-1]):
                 stats = [None] * (len(levels) + 2)
             else:
-                stats = [float(v) for v in np.percentile(z, percents)] + [float(z.min()), float(z.max())]
+                stats = [*percentiles(z, levels), float(z[0]), float(z[-1])]
             out.append([row.ticker, row.scenario, *[getattr(row, k) for k in keep], *stats])
         cols = ["ticker", "scenario", *keep, *[f"q{i}" for i in range(len(levels))], "z_min", "z_max"]
         yield pd.DataFrame(out, columns=cols)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from golden import base_tables, scenarios
 from solvency.config import StressConfig
+from solvency.functions import montecarlo
 from solvency.operators import altman, composite, stress
 
 # A recession with every standard deviation 0, and one with spread.
@@ -108,3 +109,11 @@ def test_null_market_cap_gives_null_quantiles(spark, base):
         r = got[ticker]
         assert r.median_z is None and r.z_change is None and r.zone == "Distress"
     assert got["C"].median_z is not None
+
+
+@pytest.mark.parametrize("number", [1, 2, 3, 101, 10_000])
+def test_percentiles_equal_numpys_to_the_last_bit(number):
+    rng = np.random.default_rng(number)
+    levels = (0.5, 0.05, 0.01, 0.0, 0.333, 0.75, 0.99, 1.0)
+    for values in (rng.standard_normal(number), rng.integers(0, 4, number) / 3, np.full(number, 0.1)):
+        assert montecarlo.percentiles(np.sort(values), levels) == np.percentile(values, [100.0 * x for x in levels]).tolist()
