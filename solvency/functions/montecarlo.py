@@ -54,8 +54,10 @@ def pair_draws(row, n: int, seed: int, dependence: tuple | None = None) -> np.nd
 
 def shocks(row, normals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Revenue, cost and asset shocks under the scenario's means and deviations."""
-    return (row.revenue_mean + row.revenue_std * normals[0], row.cost_mean + row.cost_std * normals[1],
-            row.asset_mean + row.asset_std * normals[2])
+    out = row.revenue_std * normals[0], row.cost_std * normals[1], row.asset_std * normals[2]
+    for shock, mean in zip(out, (row.revenue_mean, row.cost_mean, row.asset_mean), strict=True):
+        shock += mean
+    return out
 
 
 def stressed_scores(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS) -> np.ndarray:
@@ -66,9 +68,22 @@ def stressed_scores(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS)
     assets share one division; ``stressed_figures`` gives the figures behind a score.
     """
     k1, k2, k3, k4, k5 = coefficients
-    r, c, a = shocks(row, normals)
-    moving = k1 * row.working_capital + k5 * row.revenue + k3 * row.ebit * (1.0 - c)
-    return _safe_ratio(moving * (1.0 + r) + k2 * row.retained_earnings, row.total_assets * (1.0 + a)) + k4 * row.x4
+    revenue, score, assets = shocks(row, normals)
+    # Worked out in place: score = ((fixed + k3*ebit*(1 - c)) * (1 + r) + k2*earnings) / (assets*(1 + a)) + k4*x4.
+    np.subtract(1.0, score, out=score)
+    score *= k3 * row.ebit
+    score += k1 * row.working_capital + k5 * row.revenue
+    revenue += 1.0
+    score *= revenue
+    score += k2 * row.retained_earnings
+    assets += 1.0
+    assets *= row.total_assets
+    if assets.all():
+        score /= assets
+    else:
+        score = _safe_ratio(score, assets)
+    score += k4 * row.x4
+    return score
 
 
 def stressed_figures(row, normals: np.ndarray, coefficients=DEFAULT_COEFFICIENTS) -> dict:

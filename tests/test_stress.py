@@ -3,6 +3,8 @@ checked against a brute-force simulation of the same stressed-Z law."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +119,15 @@ def test_percentiles_equal_numpys_to_the_last_bit(number):
     levels = (0.5, 0.05, 0.01, 0.0, 0.333, 0.75, 0.99, 1.0)
     for values in (rng.standard_normal(number), rng.integers(0, 4, number) / 3, np.full(number, 0.1)):
         assert montecarlo.percentiles(np.sort(values), levels) == np.percentile(values, [100.0 * x for x in levels]).tolist()
+
+
+@pytest.mark.parametrize("assets", [500.0, 0.0])
+def test_scores_follow_from_the_figures_and_leave_shared_draws_alone(assets):
+    company = SimpleNamespace(
+        revenue=400.0, ebit=60.0, total_assets=assets, working_capital=-30.0, retained_earnings=80.0, x4=1.5,
+        revenue_mean=-0.2, revenue_std=0.1, cost_mean=0.1, cost_std=0.05, asset_mean=-0.1, asset_std=0.03)
+    draws = np.random.default_rng(4).standard_normal((3, 1_000))
+    before = draws.copy()
+    score = montecarlo.stressed_scores(company, draws)
+    assert (draws == before).all()
+    assert score == pytest.approx(montecarlo.stressed_figures(company, draws)["stressed_z"], abs=1e-12)
