@@ -39,7 +39,10 @@ def dependent_draws(generator: np.random.Generator, n: int, factor: tuple, freed
     one scale, so that extreme ones come together.
     """
     normals = np.array(factor) @ generator.standard_normal((3, n))
-    return normals * np.sqrt((freedom - 2) / generator.chisquare(freedom, n))
+    scale = generator.chisquare(freedom, n)
+    np.divide(freedom - 2, scale, out=scale)
+    normals *= np.sqrt(scale, out=scale)
+    return normals
 
 
 def pair_draws(row, n: int, seed: int, dependence: tuple | None = None) -> np.ndarray:

@@ -21,6 +21,14 @@ def test_draws_have_the_wanted_correlations_and_fat_tails():
     assert (np.abs(draws[0]) > 4).mean() > 0.001
 
 
+def test_dependent_draws_share_one_scale_and_keep_their_seed():
+    factor = ((0.8, 0.6, 0.0), (0.6, 0.8, 0.0), (0.0, 0.0, 1.0))
+    draws = montecarlo.dependent_draws(np.random.default_rng(6), 1_000, factor, 5)
+    plain = np.random.default_rng(6)
+    normals, scale = np.array(factor) @ plain.standard_normal((3, 1_000)), plain.chisquare(5, 1_000)
+    assert (draws == normals * np.sqrt(3 / scale)).all()
+
+
 def test_correlations_of_yearly_changes(spark, sf0001):
     income, balance = read_tables(spark, sf0001, "income_statement", "balance_sheet")
     rows = {}
